@@ -53,7 +53,7 @@ def last_write_wins(rows: DataFrame, layout: FeedLayout = CREW_LAYOUT,
     return latest.unionByName(nulls)
 
 
-def _narrow_target(target: DataFrame, batch_full: DataFrame, layout: FeedLayout,
+def _narrow_target(target: DataFrame, ids: DataFrame, layout: FeedLayout,
                    limit: int) -> tuple[DataFrame, DataFrame | None]:
     """Split the target into rows a batch may touch and rows it cannot.
 
@@ -63,7 +63,7 @@ def _narrow_target(target: DataFrame, batch_full: DataFrame, layout: FeedLayout,
     shuffle entirely. Otherwise the whole target takes part in the join.
     """
     first = layout.key[0]
-    ids = batch_full.select(first).distinct()
+    ids = ids.select(first).where(F.col(first).isNotNull()).distinct()
     if limit <= 0 or ids.limit(limit + 1).count() > limit:
         return target, None
     ids = F.broadcast(ids)
@@ -72,7 +72,8 @@ def _narrow_target(target: DataFrame, batch_full: DataFrame, layout: FeedLayout,
 
 def merge_upsert(target: DataFrame, rows: DataFrame, now: datetime | Column,
                  layout: FeedLayout = CREW_LAYOUT, with_action: bool = False,
-                 broadcast_ids_limit: int = BROADCAST_IDS_LIMIT) -> DataFrame:
+                 broadcast_ids_limit: int = BROADCAST_IDS_LIMIT,
+                 candidate_ids: DataFrame | None = None) -> DataFrame:
     """Upsert ``rows`` into ``target`` by the layout's key.
 
     A target row whose key equals a row's key takes every other text column
@@ -82,6 +83,9 @@ def merge_upsert(target: DataFrame, rows: DataFrame, now: datetime | Column,
     must have unique full keys (see :func:`last_write_wins`).
 
     With ``with_action`` an ``action`` column tells 'insert', 'update' or 'keep'.
+    ``candidate_ids`` may give a superset of the batch's values of the first key
+    part, cheaper to compute than from ``rows`` (for example from the messages
+    before flattening); it only serves to narrow the target.
     """
     now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
     cols = layout.table_columns
@@ -95,7 +99,8 @@ def merge_upsert(target: DataFrame, rows: DataFrame, now: datetime | Column,
     r_full = rows.where(full_key(layout))
     r_null = rows.where(~full_key(layout))
 
-    t_hit, t_miss = _narrow_target(t_full, r_full, layout, broadcast_ids_limit)
+    ids = candidate_ids if candidate_ids is not None else r_full
+    t_hit, t_miss = _narrow_target(t_full, ids, layout, broadcast_ids_limit)
 
     t = t_hit.select(*[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("_t"))
     r = r_full.select(*[F.col(c).alias(f"r_{c}") for c in text], F.lit(True).alias("_r"))

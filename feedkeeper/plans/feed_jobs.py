@@ -44,7 +44,7 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crew_feed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed messages exactly as stored, with the declared schema enforced."""
-    return read_feed(spark, tables_dir)
+    return read_feed(spark, tables_dir, spread=False)
 
 
 def union_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

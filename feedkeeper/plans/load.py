@@ -68,7 +68,9 @@ def merge_tagged(spark: SparkSession, tagged: DataFrame, roster: SnapshotTable,
     """
     target = roster.before(batch_id).select(*layout.table_columns)
     rows = last_write_wins(accepted_rows(tagged, layout), layout)
-    merged = merge_upsert(target, rows, now, layout, with_action=with_stats)
+    first = layout.key[0]
+    ids = tagged.where(F.col("status") == 1).select(F.nullif(F.col(first), F.lit("")).alias(first))
+    merged = merge_upsert(target, rows, now, layout, with_action=with_stats, candidate_ids=ids)
     if not with_stats:
         return roster.write(batch_id, merged), None, None
     merged = merged.persist()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 from feedkeeper.operators.atomic import ColumnLimit, load_column_limits
-from feedkeeper.sources.messages import read_messages
+from feedkeeper.sources.messages import read_messages, spread_partitions
 
 FEED = "crew_feed"
 ROSTER = "crew_roster"
@@ -26,9 +26,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed messages, with the declared message schema enforced."""
-    return read_messages(spark, table_path(tables_dir, FEED))
+def read_feed(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The landed messages, with the declared message schema enforced.
+
+    With ``spread`` a feed stored in few splits is spread over the cluster's
+    cores before parsing (see :func:`spread_partitions`).
+    """
+    feed = read_messages(spark, table_path(tables_dir, FEED))
+    return spread_partitions(feed) if spread else feed
 
 
 def read_roster(spark: SparkSession, tables_dir: str, layout: FeedLayout = CREW_LAYOUT) -> DataFrame:

@@ -65,6 +65,20 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streamin
     return reader.load(path)
 
 
+def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Parsing XML costs CPU per byte, so a landing file that is one Parquet row
+    group would otherwise be parsed by one task. Large inputs already arrive in
+    many splits and pass through without a shuffle.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def union_sources(sources: dict[str, DataFrame]) -> DataFrame:
     """UNION ALL of several readers' messages, each tagged with its reader name.
 
