@@ -62,6 +62,7 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.initial = initial
+        self.written: list[int] = []
 
     def snapshot_path(self, batch_id: int) -> str:
         return f"{self.path}/{SNAPSHOT_PREFIX}{batch_id}"
@@ -76,7 +77,13 @@ class SnapshotTable:
         return sorted(ids)
 
     def before(self, batch_id: int) -> DataFrame:
-        """The table as left by the latest completed batch older than ``batch_id``."""
+        """The table as left by the latest completed batch older than ``batch_id``.
+
+        Batch ids follow each other, so the previous id is tried first; the
+        folder is listed only when it is missing.
+        """
+        if batch_id > 0 and is_complete(self.spark, self.snapshot_path(batch_id - 1)):
+            return self.spark.read.parquet(self.snapshot_path(batch_id - 1))
         older = [b for b in self.completed() if b < batch_id]
         if older:
             return self.spark.read.parquet(self.snapshot_path(older[-1]))
@@ -95,8 +102,28 @@ class SnapshotTable:
     def write(self, batch_id: int, df: DataFrame) -> str:
         out = self.snapshot_path(batch_id)
         df.write.mode("overwrite").parquet(out)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
         return out
 
+    def prune(self, keep: int = 2) -> list[str]:
+        """Remove snapshots this object wrote, all but the newest ``keep``.
+
+        Only folders written by this object in this run are removed, never the
+        initial table or snapshots of other runs. Keeping two means a replay of
+        the newest batch still finds the snapshot it started from.
+        """
+        removed = []
+        if keep < 1:
+            raise ValueError("keep at least one snapshot")
+        for bid in sorted(self.written)[:-keep]:
+            fs, p = _fs(self.spark, self.snapshot_path(bid))
+            if fs.exists(p):
+                fs.delete(p, True)
+            removed.append(self.snapshot_path(bid))
+            self.written.remove(bid)
+        return removed
+
 
 def batch_output_path(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"

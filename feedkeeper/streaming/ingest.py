@@ -68,22 +68,26 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, settings: Callable[[
                   trigger: dict | None = None, layout: FeedLayout = CREW_LAYOUT,
                   clock: Callable[[], datetime] = utc_now,
                   after_batch: Callable[[int, BatchResult], None] | None = None,
-                  query_name: str | None = None) -> StreamingQuery:
+                  query_name: str | None = None, keep_snapshots: int | None = 2) -> StreamingQuery:
     """Start the streaming load of ``messages`` (a streaming DataFrame of landed messages).
 
     Each micro-batch resolves ``settings()``, reads the clock once (one ``now``
     for every row it writes) and loads the batch onto the latest roster
     snapshot older than itself, or ``initial_roster`` for the first.
     ``after_batch`` runs once the batch's outputs are written and before
-    Spark records the batch as complete.
+    Spark records the batch as complete. Roster snapshots written by this
+    query are pruned to the newest ``keep_snapshots`` (None keeps all).
     """
+    tables: dict[str, SnapshotTable] = {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = settings()
-        roster = SnapshotTable(spark, s.roster_path, initial_roster)
+        roster = tables.setdefault(s.roster_path, SnapshotTable(spark, s.roster_path, initial_roster))
         result = load_batch(spark, batch, roster, limits, clock(), s.out_root, batch_id, layout, s.charset)
         if after_batch is not None:
             after_batch(batch_id, result)
+        if keep_snapshots:
+            roster.prune(keep_snapshots)
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
