@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from feedkeeper.functions import text as tx
 from feedkeeper.layout import CREW_LAYOUT
 from feedkeeper.operators.envelope import check_envelope, decode_messages, split_strip_bom, unwrap_envelope
-from feedkeeper.operators.merge import last_write_wins, merge_upsert
 from feedkeeper.operators.records import exclusion_hits, flatten_crew, parse_messages
 from feedkeeper.plans.load import tag_messages
-from feedkeeper.plans.stage import accepted_rows, crew_rows, stage_deliveries
-from feedkeeper.plans.tables import read_feed, read_limits, read_roster
+from feedkeeper.plans.stage import crew_rows, stage_deliveries
+from feedkeeper.plans.tables import read_feed, read_limits
 from feedkeeper.sinks.outcomes import dead_letters, outcome_counts
 from feedkeeper.sinks.store import new_run_dir, write_batch_output
 from feedkeeper.sources.messages import distinct_deliveries, drop_empty_messages, union_sources
@@ -152,18 +151,6 @@ def _deliveries_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_messages(read_feed(spark, tables_dir), read_limits(spark, tables_dir), LAYOUT)
 
 
-def last_write_wins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole feed's accepted rows reduced to the last write per roster key."""
-    rows = accepted_rows(_deliveries_tagged(spark, tables_dir), LAYOUT)
-    return last_write_wins(rows, LAYOUT)
-
-
-def merge_upsert_job(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    """The roster after upserting the whole feed's last writes, as one batch."""
-    from feedkeeper.plans.load_jobs import LOAD_TIME
-
-    rows = last_write_wins_job(spark, tables_dir)
-    return merge_upsert(read_roster(spark, tables_dir), rows, now or LOAD_TIME, LAYOUT)
 
 
 def batch_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

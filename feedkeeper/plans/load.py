@@ -58,8 +58,19 @@ class BatchResult:
     updated: int | None = None
 
 
+def latest_writes(spark: SparkSession, tagged: DataFrame, out_root: str, batch_id: int,
+                  layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
+    """The batch's accepted rows reduced to the last write per key, written once and read back.
+
+    The merge uses these rows three ways (join, NULL-key inserts, candidate
+    ids); reading them from a written table keeps each use a plain scan.
+    """
+    rows = last_write_wins(accepted_rows(tagged, layout), layout)
+    return spark.read.parquet(write_batch_output(rows, out_root, "rows", batch_id))
+
+
 def merge_tagged(spark: SparkSession, tagged: DataFrame, roster: SnapshotTable, now: datetime,
-                 batch_id: int, layout: FeedLayout = CREW_LAYOUT, with_stats: bool = False
+                 batch_id: int, out_root: str, layout: FeedLayout = CREW_LAYOUT, with_stats: bool = False
                  ) -> tuple[str, int | None, int | None]:
     """Merge the accepted rows of tagged deliveries onto the snapshot before ``batch_id``.
 
@@ -67,10 +78,8 @@ def merge_tagged(spark: SparkSession, tagged: DataFrame, roster: SnapshotTable,
     numbers of rows inserted and of target rows updated.
     """
     target = roster.before(batch_id).select(*layout.table_columns)
-    rows = last_write_wins(accepted_rows(tagged, layout), layout)
-    first = layout.key[0]
-    ids = tagged.where(F.col("status") == 1).select(F.nullif(F.col(first), F.lit("")).alias(first))
-    merged = merge_upsert(target, rows, now, layout, with_action=with_stats, candidate_ids=ids)
+    rows = latest_writes(spark, tagged, out_root, batch_id, layout)
+    merged = merge_upsert(target, rows, now, layout, with_action=with_stats)
     if not with_stats:
         return roster.write(batch_id, merged), None, None
     merged = merged.persist()
@@ -89,7 +98,8 @@ def load_batch(spark: SparkSession, feed: DataFrame, roster: SnapshotTable, limi
     """Load one batch of deliveries onto the roster snapshot older than ``batch_id``."""
     tagged_path = write_batch_output(tag_messages(feed, limits, layout, charset), out_root, "tagged", batch_id)
     tagged = spark.read.parquet(tagged_path)
-    roster_path, inserted, updated = merge_tagged(spark, tagged, roster, now, batch_id, layout, with_stats)
+    roster_path, inserted, updated = merge_tagged(spark, tagged, roster, now, batch_id, out_root, layout,
+                                                  with_stats)
     dl_path = write_batch_output(dead_letters(tagged), out_root, "dead_letters", batch_id)
     counts_path = write_batch_output(outcome_counts(tagged), out_root, "outcome_counts", batch_id)
     return BatchResult(batch_id, roster_path, tagged_path, dl_path, counts_path, inserted, updated)

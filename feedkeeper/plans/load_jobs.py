@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from feedkeeper.functions import text as tx
 from feedkeeper.layout import CREW_LAYOUT
-from feedkeeper.operators.merge import full_key, last_write_wins, merge_action_counts
-from feedkeeper.plans.load import load_batch, merge_tagged, tag_messages
-from feedkeeper.plans.stage import accepted_rows
+from feedkeeper.operators.merge import full_key, merge_action_counts, merge_upsert
+from feedkeeper.plans.load import latest_writes, load_batch, merge_tagged, tag_messages
 from feedkeeper.plans.tables import read_feed, read_limits, read_roster
 from feedkeeper.sinks.outcomes import dead_letters
 from feedkeeper.sinks.store import SnapshotTable, new_run_dir, write_batch_output
@@ -54,7 +53,12 @@ def crew_batch_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crew_feed_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load one received day at a time in day order; per day: outcomes, inserts, updates.
+    """Load one received day at a time in day order; per day: outcomes, inserts, updates."""
+    return daily_load(spark, tables_dir)[0]
+
+
+def daily_load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, SnapshotTable]:
+    """The daily load; its per-day report and the roster table it wrote.
 
     The whole feed is tagged once (parse and acceptance do not depend on the
     roster) into a table partitioned by received date. Each day is then a batch
@@ -79,18 +83,36 @@ def crew_feed_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = []
     for i, row in enumerate(sorted(per_day, key=lambda r: r["load_date"])):
         day = tagged.where(F.col("load_date") == F.lit(row["load_date"]))
-        _, inserted, updated = merge_tagged(spark, day, roster, LOAD_TIME, i, LAYOUT, with_stats=True)
+        _, inserted, updated = merge_tagged(spark, day, roster, LOAD_TIME, i, out_root, LAYOUT, with_stats=True)
+        roster.prune(2)
         stats.append((row["load_date"], row["accepted"], row["rejected"], inserted, updated))
-    return spark.createDataFrame(
+    report = spark.createDataFrame(
         stats, "load_date date, accepted bigint, rejected bigint, inserted bigint, updated bigint"
     )
+    return report, roster
+
+
+def tagged_feed(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> tuple[DataFrame, str]:
+    """The whole feed tagged with outcomes, written once to a run folder and read back."""
+    out_root = out_root or new_run_dir(spark, "tagged")
+    tagged = tag_messages(read_feed(spark, tables_dir), read_limits(spark, tables_dir), LAYOUT)
+    return spark.read.parquet(write_batch_output(tagged, out_root, "tagged", 0)), out_root
+
+
+def last_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole feed's accepted rows reduced to the last write per roster key."""
+    tagged, out_root = tagged_feed(spark, tables_dir)
+    return latest_writes(spark, tagged, out_root, 0, LAYOUT)
+
+
+def merged_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roster after upserting the whole feed's last writes as one batch (nothing else written)."""
+    return merge_upsert(read_roster(spark, tables_dir), last_writes(spark, tables_dir), LOAD_TIME, LAYOUT)
 
 
 def merge_action_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Before loading: batch rows that would update roster rows, rows that would insert."""
-    tagged = tag_messages(read_feed(spark, tables_dir), read_limits(spark, tables_dir), LAYOUT)
-    rows = last_write_wins(accepted_rows(tagged, LAYOUT), LAYOUT)
-    return merge_action_counts(read_roster(spark, tables_dir), rows, LAYOUT)
+    return merge_action_counts(read_roster(spark, tables_dir), last_writes(spark, tables_dir), LAYOUT)
 
 
 def roster_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
