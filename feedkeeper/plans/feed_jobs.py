@@ -277,7 +277,9 @@ def out_of_order_revisions(spark: SparkSession, tables_dir: str, bucket: str = "
         .alias("inside"),
     )
     newest = F.greatest("before", "inside")
-    return within.where(newest.isNotNull() & (newest > F.col("num"))).select(
+    # Numbers are compared without the text: '011' is not newer than '11'.
+    newer = F.struct(newest["d"], newest["v"]) > F.struct(F.col("num.d"), F.col("num.v"))
+    return within.where(newest.isNotNull() & newer).select(
         "message_id", "flight_id", "mm_leg_id", "messagesequenceid", newest["s"].alias("newest_seen")
     )
 

@@ -33,6 +33,8 @@ def test_out_of_order_revisions(spark, scratch):
         ("e", message(seq="5", flight="F", leg="2"), 3600 * 30),  # other leg
         ("f", message(seq="4", flight="F", leg="2"), 3600 * 31),  # later bucket, after 5
         ("g", message(seq="x7", flight="F", leg="1"), 50),
+        ("h", message(seq="5", flight="H", leg="1"), 0),
+        ("i", message(seq="005", flight="H", leg="1"), 5),       # same number, other text: in order
     ]
     d = _tables(spark, scratch, msgs)
     got = {r.message_id: r.newest_seen for r in feed_jobs.out_of_order_revisions(spark, d).collect()}
