@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedkeeper.functions import sql
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 
 # A limits table describes the columns of one table; it can never hold more
@@ -51,22 +52,15 @@ def load_column_limits(limits: DataFrame | None, layout: FeedLayout = CREW_LAYOU
     return out
 
 
-def violates(value: Column, limit: ColumnLimit) -> Column:
-    """True when raw extracted text breaks a limit once stored ('' is stored as NULL)."""
-    stored = F.nullif(value, F.lit(""))
-    test = F.lit(False)
+def violates_sql(value: str, limit: ColumnLimit) -> str:
+    """SQL: raw extracted text ``value`` breaks a limit once stored ('' is stored as NULL)."""
+    stored = f"nullif({value}, '')"
+    tests = []
     if limit.max_length is not None:
-        test = test | F.coalesce(F.char_length(stored) > F.lit(limit.max_length), F.lit(False))
+        tests.append(f"coalesce(char_length({stored}) > {int(limit.max_length)}, false)")
     if limit.not_null:
-        test = test | stored.isNull()
-    return test
-
-
-def _any(tests: list[Column]) -> Column:
-    out = F.lit(False)
-    for t in tests:
-        out = out | t
-    return out
+        tests.append(f"{stored} IS NULL")
+    return sql.any_of(tests)
 
 
 def message_violation(limits: dict[str, ColumnLimit], layout: FeedLayout = CREW_LAYOUT,
@@ -77,15 +71,11 @@ def message_violation(limits: dict[str, ColumnLimit], layout: FeedLayout = CREW_
     are checked once; item values are checked per kept entry. A message with
     no kept entries stores nothing and never violates.
     """
-    parent = [violates(F.col(c), limits[c])
+    parent = [violates_sql(sql.ident(c), limits[c])
               for c in layout.header_columns + layout.parent_columns if c in limits]
-    item_limits = {c: limits[c] for c in layout.stored_item_columns if c in limits}
-
-    def entry_breaks(e: Column) -> Column:
-        return _any([violates(e[c], lim) for c, lim in item_limits.items()])
-
-    items = F.exists(F.col(kept), entry_breaks) if item_limits else F.lit(False)
-    return (F.size(F.col(kept)) > 0) & (_any(parent) | items)
+    item = [violates_sql(f"e.{sql.ident(c)}", limits[c]) for c in layout.stored_item_columns if c in limits]
+    items = f"exists({sql.ident(kept)}, e -> {sql.any_of(item)})" if item else "false"
+    return F.expr(f"size({sql.ident(kept)}) > 0 AND ({sql.any_of(parent)} OR {items})")
 
 
 def atomic_messages(df: DataFrame, limits: dict[str, ColumnLimit],

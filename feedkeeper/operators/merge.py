@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedkeeper.functions import sql
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 
 DEFAULT_WRITE_ORDER = ("received_at", "message_id", "crew_pos")
@@ -23,10 +24,7 @@ BROADCAST_IDS_LIMIT = 2_000_000
 
 def full_key(layout: FeedLayout = CREW_LAYOUT) -> Column:
     """True when every key part is non-NULL (the row can match a target row)."""
-    test = F.lit(True)
-    for k in layout.key:
-        test = test & F.col(k).isNotNull()
-    return test
+    return F.expr(sql.all_of([f"{sql.ident(k)} IS NOT NULL" for k in layout.key]))
 
 
 def last_write_wins(rows: DataFrame, layout: FeedLayout = CREW_LAYOUT,
@@ -43,13 +41,15 @@ def last_write_wins(rows: DataFrame, layout: FeedLayout = CREW_LAYOUT,
     out_cols = list(extra) + layout.text_columns
     value_cols = [c for c in out_cols if c not in layout.key]
     full = rows.where(full_key(layout))
+    value = "struct(" + ", ".join(sql.ident(c) for c in value_cols) + ")"
+    when = "struct(" + ", ".join(sql.ident(c) for c in order) + ")"
     latest = (
         full.groupBy(*layout.key)
-        .agg(F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_w"))
-        .select(*layout.key, *[F.col(f"_w.{c}").alias(c) for c in value_cols])
-        .select(*out_cols)
+        .agg(F.expr(f"max_by({value}, {when})").alias("_w"))
+        .selectExpr(*[sql.ident(c) if c in layout.key else f"_w.{sql.ident(c)} AS {sql.ident(c)}"
+                      for c in out_cols])
     )
-    nulls = rows.where(~full_key(layout)).select(*out_cols)
+    nulls = rows.where(~full_key(layout)).selectExpr(*[sql.ident(c) for c in out_cols])
     return latest.unionByName(nulls)
 
 
@@ -91,9 +91,10 @@ def merge_upsert(target: DataFrame, rows: DataFrame, now: datetime | Column,
     cols = layout.table_columns
     text = layout.text_columns
     non_key = layout.non_key_columns
+    q = sql.ident
 
-    target = target.select(*cols)
-    rows = rows.select(*text)
+    target = target.selectExpr(*[q(c) for c in cols])
+    rows = rows.selectExpr(*[q(c) for c in text])
     t_full = target.where(full_key(layout))
     t_null = target.where(~full_key(layout))
     r_full = rows.where(full_key(layout))
@@ -102,37 +103,30 @@ def merge_upsert(target: DataFrame, rows: DataFrame, now: datetime | Column,
     ids = candidate_ids if candidate_ids is not None else r_full
     t_hit, t_miss = _narrow_target(t_full, ids, layout, broadcast_ids_limit)
 
-    t = t_hit.select(*[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("_t"))
-    r = r_full.select(*[F.col(c).alias(f"r_{c}") for c in text], F.lit(True).alias("_r"))
-    cond = [F.col(f"t_{k}") == F.col(f"r_{k}") for k in layout.key]
-    joined = t.join(r, cond, "full_outer")
-    matched = F.col("_r").isNotNull()
-    existed = F.col("_t").isNotNull()
+    t = t_hit.selectExpr(*[f"{q(c)} AS {q('t_' + c)}" for c in cols], "true AS _t")
+    r = r_full.selectExpr(*[f"{q(c)} AS {q('r_' + c)}" for c in text], "true AS _r")
+    cond = F.expr(sql.all_of([f"{q('t_' + k)} = {q('r_' + k)}" for k in layout.key]))
+    joined = t.join(r, cond, "full_outer").withColumn("_now", now_col)
     merged_cols = (
-        [F.coalesce(F.col(f"t_{k}"), F.col(f"r_{k}")).alias(k) for k in layout.key]
-        + [F.when(matched, F.col(f"r_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in non_key]
-        + [
-            F.when(existed, F.col("t_create_time")).otherwise(now_col).alias("create_time"),
-            F.when(matched, now_col).otherwise(F.col("t_update_time")).alias("update_time"),
-        ]
+        [f"coalesce({q('t_' + k)}, {q('r_' + k)}) AS {q(k)}" for k in layout.key]
+        + [f"CASE WHEN _r IS NOT NULL THEN {q('r_' + c)} ELSE {q('t_' + c)} END AS {q(c)}" for c in non_key]
+        + ["CASE WHEN _t IS NOT NULL THEN t_create_time ELSE _now END AS create_time",
+           "CASE WHEN _r IS NOT NULL THEN _now ELSE t_update_time END AS update_time"]
     )
-    action = [
-        F.when(existed & matched, F.lit("update"))
-        .when(matched, F.lit("insert"))
-        .otherwise(F.lit("keep"))
-        .alias("action")
-    ]
-    merged = joined.select(*merged_cols, *(action if with_action else [])).select(
-        *cols, *(["action"] if with_action else [])
+    action = ["CASE WHEN _t IS NOT NULL AND _r IS NOT NULL THEN 'update' "
+              "WHEN _r IS NOT NULL THEN 'insert' ELSE 'keep' END AS action"]
+    merged = joined.selectExpr(*merged_cols, *(action if with_action else [])).selectExpr(
+        *[q(c) for c in cols], *(["action"] if with_action else [])
     )
 
     def tagged(df: DataFrame, value: str) -> DataFrame:
         return df.withColumn("action", F.lit(value)) if with_action else df
 
-    inserted_null = r_null.select(*text, now_col.alias("create_time"), now_col.alias("update_time"))
+    inserted_null = r_null.withColumn("_now", now_col).selectExpr(
+        *[q(c) for c in text], "_now AS create_time", "_now AS update_time")
     parts = [merged, tagged(t_null, "keep"), tagged(inserted_null, "insert")]
     if t_miss is not None:
-        parts.append(tagged(t_miss.select(*cols), "keep"))
+        parts.append(tagged(t_miss.selectExpr(*[q(c) for c in cols]), "keep"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedkeeper.functions.text import blank_to_null as blank_expr
+from feedkeeper.functions import sql
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 
 CORRUPT = "_corrupt_record"
@@ -63,13 +63,13 @@ def parse_messages(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "
     )
 
 
-def _joined_text(elements: Column) -> Column:
-    """Concatenated text of repeated elements; '' when there is none."""
-    return F.coalesce(F.array_join(F.flatten(F.array_compact(elements)), ""), F.lit(""))
+def _joined_text(elements: str) -> str:
+    """SQL: concatenated text of repeated elements; '' when there is none."""
+    return f"coalesce(array_join(flatten(array_compact({elements})), ''), '')"
 
 
-def _block_fields(layout_block: str, fields) -> list[Column]:
-    return [_joined_text(F.col(f"parsed.{layout_block}.{f}")).alias(f.lower()) for f in fields]
+def _block_fields(layout_block: str, fields) -> list[str]:
+    return [f"{_joined_text(sql.path('parsed', layout_block, f))} AS {sql.ident(f.lower())}" for f in fields]
 
 
 def extract_header(df: DataFrame, layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
@@ -78,12 +78,12 @@ def extract_header(df: DataFrame, layout: FeedLayout = CREW_LAYOUT) -> DataFrame
     Each is the text of every such child of every header block, concatenated in
     document order, untrimmed; '' when absent.
     """
-    return df.select("*", *_block_fields(layout.header_block, layout.header_fields))
+    return df.selectExpr("*", *_block_fields(layout.header_block, layout.header_fields))
 
 
 def extract_flight(df: DataFrame, layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
     """Add the parent-block (flight) fields from ``parsed``, as :func:`extract_header`."""
-    return df.select("*", *_block_fields(layout.parent_block, layout.parent_fields))
+    return df.selectExpr("*", *_block_fields(layout.parent_block, layout.parent_fields))
 
 
 def extract_crew(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, out: str = "crew") -> DataFrame:
@@ -93,17 +93,13 @@ def extract_crew(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, out: str = "cr
     is the 0-based position among all entries of the message; an absent field
     is ''. A message without entries gets an empty array.
     """
-    entries = F.flatten(F.array_compact(F.col(f"parsed.{layout.item_block}.{layout.item_element}")))
-
-    def entry(e: Column, i: Column) -> Column:
-        return F.struct(
-            i.alias("crew_pos"),
-            *[F.coalesce(F.array_join(e[f], ""), F.lit("")).alias(f.lower()) for f in layout.item_fields],
-        )
-
-    return df.withColumn(
-        out, F.coalesce(F.transform(entries, entry), F.array().cast(_crew_type(layout)))
+    entries = f"flatten(array_compact({sql.path('parsed', layout.item_block, layout.item_element)}))"
+    fields = ", ".join(
+        f"coalesce(array_join(e.{sql.ident(f)}, ''), '') AS {sql.ident(f.lower())}" for f in layout.item_fields
     )
+    empty = f"CAST(array() AS {_crew_type(layout).simpleString()})"
+    expr = f"coalesce(transform({entries}, (e, i) -> struct(i AS crew_pos, {fields})), {empty})"
+    return df.withColumn(out, F.expr(expr))
 
 
 def _crew_type(layout: FeedLayout) -> T.ArrayType:
@@ -115,20 +111,16 @@ def _crew_type(layout: FeedLayout) -> T.ArrayType:
     )
 
 
-def is_excluded(entry: Column, layout: FeedLayout = CREW_LAYOUT) -> Column:
-    """True when every exclusion test holds exactly on the raw text."""
-    test = F.lit(True)
-    for field, value in layout.exclude.items():
-        test = test & (entry[field.lower()] == F.lit(value))
-    return test
+def excluded_sql(entry: str, layout: FeedLayout = CREW_LAYOUT) -> str:
+    """SQL: every exclusion test holds exactly on the raw text of ``entry``."""
+    return sql.all_of([f"{entry}.{sql.ident(k.lower())} = {sql.string(v)}" for k, v in layout.exclude.items()])
 
 
-def exclusion_hits(entry: Column, layout: FeedLayout = CREW_LAYOUT) -> Column:
-    """How many of the exclusion tests hold for an entry."""
-    hits = F.lit(0)
-    for field, value in layout.exclude.items():
-        hits = hits + F.when(entry[field.lower()] == F.lit(value), 1).otherwise(0)
-    return hits
+def exclusion_hits_sql(entry: str, layout: FeedLayout = CREW_LAYOUT) -> str:
+    """SQL: how many of the exclusion tests hold for ``entry``."""
+    terms = [f"CASE WHEN {entry}.{sql.ident(k.lower())} = {sql.string(v)} THEN 1 ELSE 0 END"
+             for k, v in layout.exclude.items()]
+    return "(" + " + ".join(terms or ["0"]) + ")"
 
 
 def filter_crew(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "crew",
@@ -138,7 +130,7 @@ def filter_crew(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "cre
     Comparison is exact on the extracted text, before empty text becomes NULL,
     so an empty field fails its test and keeps the entry. Positions are kept.
     """
-    return df.withColumn(out, F.filter(F.col(col), lambda e: ~is_excluded(e, layout)))
+    return df.withColumn(out, F.expr(f"filter({sql.ident(col)}, e -> NOT {excluded_sql('e', layout)})"))
 
 
 def flatten_crew(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "kept",
@@ -151,17 +143,20 @@ def flatten_crew(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "ke
     parent = layout.header_columns + layout.parent_columns
     # The outer form plus a filter on its output: the plain form would make the
     # optimizer add a size check that recomputes the whole entry array.
-    exploded = df.select(*carry, *parent, F.explode_outer(F.col(col)).alias("_e"))
-    return exploded.where(F.col("_e").isNotNull()).select(
-        *carry,
-        F.col("_e.crew_pos").alias("crew_pos"),
-        *parent,
-        *[F.col(f"_e.{c}").alias(c) for c in layout.stored_item_columns],
+    exploded = df.selectExpr(*[sql.ident(c) for c in (*carry, *parent)],
+                             f"explode_outer({sql.ident(col)}) AS _e")
+    return exploded.where("_e IS NOT NULL").selectExpr(
+        *[sql.ident(c) for c in carry],
+        "_e.crew_pos AS crew_pos",
+        *[sql.ident(c) for c in parent],
+        *[f"_e.{sql.ident(c)} AS {sql.ident(c)}" for c in layout.stored_item_columns],
     )
 
 
 def blank_to_null(df: DataFrame, cols: list[str] | None = None,
                   layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
     """Store '' as NULL in ``cols`` (default: the layout's text columns); idempotent."""
-    cols = list(cols if cols is not None else layout.text_columns)
-    return df.select(*[blank_expr(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+    cols = set(cols if cols is not None else layout.text_columns)
+    return df.selectExpr(*[
+        f"nullif({sql.ident(c)}, '') AS {sql.ident(c)}" if c in cols else sql.ident(c) for c in df.columns
+    ])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedkeeper.functions import text as tx
 from feedkeeper.layout import CREW_LAYOUT
 from feedkeeper.operators.envelope import check_envelope, decode_messages, split_strip_bom, unwrap_envelope
-from feedkeeper.operators.records import exclusion_hits, flatten_crew, parse_messages
+from feedkeeper.operators.records import exclusion_hits_sql, flatten_crew, parse_messages
 from feedkeeper.plans.load import tag_messages
 from feedkeeper.plans.stage import crew_rows, stage_deliveries
 from feedkeeper.plans.tables import read_feed, read_limits
@@ -289,7 +289,7 @@ def ride_along_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _parsed(spark, tables_dir)
 
     def hits(k: int):
-        return F.size(F.filter("crew", lambda e: exclusion_hits(e, LAYOUT) == k))
+        return F.expr(f"size(filter(crew, e -> {exclusion_hits_sql('e', LAYOUT)} = {k}))")
 
     per_msg = p.select(_day().alias("day"), F.size("crew").alias("n"), hits(3).alias("d"), hits(2).alias("nm"))
     g = per_msg.groupBy("day").agg(

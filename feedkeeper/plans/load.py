@@ -22,6 +22,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeeper.functions import sql
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 from feedkeeper.operators.atomic import ColumnLimit
 from feedkeeper.operators.merge import last_write_wins, merge_upsert
@@ -38,12 +39,12 @@ def tag_messages(feed: DataFrame, limits: dict[str, ColumnLimit], layout: FeedLa
     dead-letter table; accepted ones keep header, flight and kept entries.
     """
     st = stage_deliveries(feed, limits, layout, charset)
-    failed = F.col("status") == -1
-    return st.select(
-        "source", "message_id", "received_at", "status", "reason", "envelope_ok", "xml_ok",
-        F.when(failed, F.col("payload")).alias("payload"),
-        F.when(failed & F.col("payload").isNull(), F.col("text")).alias("text"),
-        *layout.header_columns, *layout.parent_columns, "kept",
+    keep = ["source", "message_id", "received_at", "status", "reason", "envelope_ok", "xml_ok"]
+    return st.selectExpr(
+        *[sql.ident(c) for c in keep],
+        "CASE WHEN status = -1 THEN payload END AS payload",
+        "CASE WHEN status = -1 AND payload IS NULL THEN text END AS text",
+        *[sql.ident(c) for c in layout.header_columns + layout.parent_columns], "kept",
     )
 
 
@@ -77,7 +78,7 @@ def merge_tagged(spark: SparkSession, tagged: DataFrame, roster: SnapshotTable,
     Writes snapshot ``batch_id``; returns its path and, with ``with_stats``, the
     numbers of rows inserted and of target rows updated.
     """
-    target = roster.before(batch_id).select(*layout.table_columns)
+    target = roster.before(batch_id).selectExpr(*[sql.ident(c) for c in layout.table_columns])
     rows = latest_writes(spark, tagged, out_root, batch_id, layout)
     merged = merge_upsert(target, rows, now, layout, with_action=with_stats)
     if not with_stats:
@@ -96,7 +97,15 @@ def load_batch(spark: SparkSession, feed: DataFrame, roster: SnapshotTable, limi
                now: datetime, out_root: str, batch_id: int, layout: FeedLayout = CREW_LAYOUT,
                charset: str = "UTF-8", with_stats: bool = False) -> BatchResult:
     """Load one batch of deliveries onto the roster snapshot older than ``batch_id``."""
-    tagged_path = write_batch_output(tag_messages(feed, limits, layout, charset), out_root, "tagged", batch_id)
+    return load_tagged(spark, tag_messages(feed, limits, layout, charset), roster, now, out_root, batch_id,
+                       layout, with_stats)
+
+
+def load_tagged(spark: SparkSession, tagged: DataFrame, roster: SnapshotTable, now: datetime,
+                out_root: str, batch_id: int, layout: FeedLayout = CREW_LAYOUT,
+                with_stats: bool = False) -> BatchResult:
+    """Load one batch of already tagged deliveries (see :func:`tag_messages`)."""
+    tagged_path = write_batch_output(tagged, out_root, "tagged", batch_id)
     tagged = spark.read.parquet(tagged_path)
     roster_path, inserted, updated = merge_tagged(spark, tagged, roster, now, batch_id, out_root, layout,
                                                   with_stats)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeeper.functions import sql
 from feedkeeper.layout import CREW_LAYOUT
 from feedkeeper.operators.merge import full_key
 from feedkeeper.plans.tables import read_roster
@@ -34,11 +35,11 @@ def roster_null_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def null_key_compaction(roster: DataFrame) -> DataFrame:
     """Collapse NULL-key rows with identical text into one; full-key rows pass unchanged."""
     text = LAYOUT.text_columns
-    full = roster.where(full_key(LAYOUT)).select(*LAYOUT.table_columns)
+    full = roster.where(full_key(LAYOUT)).selectExpr(*[sql.ident(c) for c in LAYOUT.table_columns])
     collapsed = roster.where(~full_key(LAYOUT)).groupBy(*text).agg(
         F.min("create_time").alias("create_time"), F.max("update_time").alias("update_time")
     )
-    return full.unionByName(collapsed.select(*LAYOUT.table_columns))
+    return full.unionByName(collapsed.selectExpr(*[sql.ident(c) for c in LAYOUT.table_columns]))
 
 
 def roster_null_key_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def field_profile(roster: DataFrame) -> DataFrame:
     distinct pairs; no per-column distinct aggregate multiplies the data.
     """
     text = LAYOUT.text_columns
-    long = roster.select(*text).unpivot([], text, "column_name", "value")
+    long = roster.selectExpr(*[sql.ident(c) for c in text]).unpivot([], text, "column_name", "value")
     pairs = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return pairs.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedkeeper.functions import sql
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 from feedkeeper.operators.atomic import ColumnLimit, load_column_limits
 from feedkeeper.sources.messages import read_messages, spread_partitions
@@ -37,7 +38,7 @@ def read_feed(spark: SparkSession, tables_dir: str, spread: bool = True) -> Data
 
 
 def read_roster(spark: SparkSession, tables_dir: str, layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
-    return read_table(spark, tables_dir, ROSTER).select(*layout.table_columns)
+    return read_table(spark, tables_dir, ROSTER).selectExpr(*[sql.ident(c) for c in layout.table_columns])
 
 
 def read_limits(spark: SparkSession, tables_dir: str,

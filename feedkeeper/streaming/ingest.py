@@ -1,7 +1,9 @@
 """The streaming load: landed messages in, roster snapshots and side outputs out.
 
-``ingest_stream`` runs :func:`feedkeeper.plans.load.load_batch` on every
-micro-batch through ``foreachBatch``. Structured Streaming records a batch's
+``ingest_stream`` runs the stateless steps (decode, unwrap, parse, extract,
+filter, accept) inside the streaming query itself, planned once, and the
+merge of :func:`feedkeeper.plans.load.load_tagged` on every micro-batch
+through ``foreachBatch``. Structured Streaming records a batch's
 offsets before running it and its completion after, so after a crash the
 same batch id comes back with the same rows. The batch then reads the roster
 snapshot older than itself and overwrites its own outputs, which makes the
@@ -25,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 from feedkeeper.operators.atomic import ColumnLimit
-from feedkeeper.plans.load import BatchResult, load_batch
+from feedkeeper.plans.load import BatchResult, load_tagged, tag_messages
 from feedkeeper.sinks.store import SnapshotTable, list_children
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -37,7 +39,6 @@ class SinkSettings:
 
     out_root: str
     roster_path: str
-    charset: str = "UTF-8"
     extra: dict = field(default_factory=dict)
 
 
@@ -68,7 +69,8 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, settings: Callable[[
                   trigger: dict | None = None, layout: FeedLayout = CREW_LAYOUT,
                   clock: Callable[[], datetime] = utc_now,
                   after_batch: Callable[[int, BatchResult], None] | None = None,
-                  query_name: str | None = None, keep_snapshots: int | None = 2) -> StreamingQuery:
+                  query_name: str | None = None, keep_snapshots: int | None = 2,
+                  charset: str = "UTF-8") -> StreamingQuery:
     """Start the streaming load of ``messages`` (a streaming DataFrame of landed messages).
 
     Each micro-batch resolves ``settings()``, reads the clock once (one ``now``
@@ -79,17 +81,18 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, settings: Callable[[
     query are pruned to the newest ``keep_snapshots`` (None keeps all).
     """
     tables: dict[str, SnapshotTable] = {}
+    tagged = tag_messages(messages, limits, layout, charset)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = settings()
         roster = tables.setdefault(s.roster_path, SnapshotTable(spark, s.roster_path, initial_roster))
-        result = load_batch(spark, batch, roster, limits, clock(), s.out_root, batch_id, layout, s.charset)
+        result = load_tagged(spark, batch, roster, clock(), s.out_root, batch_id, layout)
         if after_batch is not None:
             after_batch(batch_id, result)
         if keep_snapshots:
             roster.prune(keep_snapshots)
 
-    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = tagged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
     if query_name:
         writer = writer.queryName(query_name)
