@@ -222,12 +222,16 @@ def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.where(F.col("copies") > 1)
 
 
-def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per message: the sender's send time and the lag until receipt, in seconds."""
+def _latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _parsed(spark, tables_dir)
     sent = tx.parse_send_time(F.col("senddatetime"))
     lag = (F.unix_micros("received_at") - F.unix_micros(sent)) / F.lit(1_000_000.0)
-    return p.select("message_id", sent.alias("sent_at"), lag.cast("double").alias("lag_seconds"))
+    return p.select("message_id", "source", sent.alias("sent_at"), lag.cast("double").alias("lag_seconds"))
+
+
+def delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message: the sender's send time and the lag until receipt, in seconds."""
+    return _latency(spark, tables_dir).select("message_id", "sent_at", "lag_seconds")
 
 
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -236,11 +240,8 @@ def approx_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     ``percentile_approx`` merges per-split sketches, so a dominant reader adds
     no skew; with accuracy 10,000 the rank error is at most 0.01% of the rows.
     """
-    lat = delivery_latency(spark, tables_dir).where(F.col("lag_seconds").isNotNull())
-    src = _messages(spark, tables_dir).select("message_id", "source")
-    q = lat.join(src, "message_id").groupBy("source").agg(
-        F.percentile_approx("lag_seconds", [0.5, 0.95, 0.99], accuracy).alias("_q")
-    )
+    lat = _latency(spark, tables_dir).where(F.col("lag_seconds").isNotNull())
+    q = lat.groupBy("source").agg(F.percentile_approx("lag_seconds", [0.5, 0.95, 0.99], accuracy).alias("_q"))
     return q.select("source", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
 
 

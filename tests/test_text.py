@@ -127,3 +127,25 @@ def test_parse_send_time(spark, text, want):
     df = spark.createDataFrame([(text,)], "s string")
     got = df.select(F.unix_micros(tx.parse_send_time(F.col("s")))).first()[0]
     assert got == (None if want is None else int(want.timestamp() * 1_000_000))
+
+
+def test_read_refuses_other_schema(spark, scratch):
+    from feedkeeper.sources.messages import SchemaMismatch, read_messages
+
+    good = f"{scratch}/good"
+    spark.createDataFrame([("q1", "m", None, bytearray(b"x"))],
+                          "source string, message_id string, received_at timestamp, value binary") \
+        .write.parquet(good)
+    assert read_messages(spark, good).count() == 1
+    bad = f"{scratch}/bad"
+    spark.createDataFrame([("q1", "m", None, "x")],
+                          "source string, message_id string, received_at timestamp, value string") \
+        .write.parquet(bad)
+    with pytest.raises(SchemaMismatch):
+        read_messages(spark, bad)
+    extra = f"{scratch}/extra"
+    spark.createDataFrame([("q1", "m", None, bytearray(b"x"), 1)],
+                          "source string, message_id string, received_at timestamp, value binary, n int") \
+        .write.parquet(extra)
+    with pytest.raises(SchemaMismatch):
+        read_messages(spark, extra, streaming=True)
