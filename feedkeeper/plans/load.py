@@ -4,7 +4,7 @@ One batch, whether a backfill or a streaming micro-batch, runs the same steps:
 
 1. tag every delivery with its outcome and write the tagged messages once
    (everything after reads this table, so the parse runs once and an
-   executor lost later does not re-parse or re-judge anything);
+   executor lost later does not re-parse or re-check anything);
 2. flatten the accepted messages into rows, keep the last write per key;
 3. upsert them into the roster snapshot left by the previous batch and write
    the new snapshot;

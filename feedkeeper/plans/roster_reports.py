@@ -1,8 +1,8 @@
 """Reports on the roster table as stored.
 
 All are aggregates with map-side partial steps; none collects a group into
-one task. Each takes ``(spark, tables_dir)``; the ``*_of`` functions take the
-roster DataFrame itself.
+one task. The jobs take ``(spark, tables_dir)``; the functions they call take
+the roster DataFrame itself.
 """
 
 from __future__ import annotations

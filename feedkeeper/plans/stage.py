@@ -32,7 +32,7 @@ WRITE_ORDER = ("received_at", "message_id", "crew_pos")
 def stage_deliveries(feed: DataFrame, limits: dict[str, ColumnLimit] | None = None,
                      layout: FeedLayout = CREW_LAYOUT, charset: str = "UTF-8",
                      keep_empty: bool = False) -> DataFrame:
-    """Decode, unwrap, parse, extract, filter and judge every non-empty delivery.
+    """Decode, unwrap, parse, extract, filter and accept or reject every non-empty delivery.
 
     With ``keep_empty`` zero-byte deliveries stay, flagged by ``empty`` and with
     NULL status and reason, so one pass can count them beside the others.

@@ -81,7 +81,7 @@ def stored_rows(header, flight, crew):
     return out
 
 
-def judge(value: bytes, limits):
+def assess(value: bytes, limits):
     """(status, reason, payload, ok, parsed, rows) for one non-empty delivery."""
     text = value.decode("utf-8", "replace")
     payload, ok = envelope(text)
@@ -111,7 +111,7 @@ def load(target_rows, deliveries, limits, now):
             index.setdefault(k, []).append(i)
     ordered = sorted((d for d in deliveries if d["value"]), key=lambda d: (d["received_at"], d["message_id"]))
     for d in ordered:
-        status, _, _, _, _, rows = judge(d["value"], limits)
+        status, _, _, _, _, rows = assess(d["value"], limits)
         if status != 1:
             continue
         for _, r in rows:

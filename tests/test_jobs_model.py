@@ -30,34 +30,34 @@ def feed(tables):
 
 
 @pytest.fixture(scope="module")
-def judged(feed, tables):
+def assessed(feed, tables):
     lim = _limits(tables)
     out = {}
     for d in feed:
         if d["value"]:
-            out[d["message_id"]] = model.judge(d["value"], lim)
+            out[d["message_id"]] = model.assess(d["value"], lim)
     return out
 
 
-def test_crew_rows_preview(spark, tables, judged):
+def test_crew_rows_preview(spark, tables, assessed):
     got = Counter(tuple(r) for r in feed_jobs.crew_rows_preview(spark, tables).collect())
     want = Counter()
-    for mid, (_, _, _, _, parsed, rows) in judged.items():
+    for mid, (_, _, _, _, parsed, rows) in assessed.items():
         for pos, r in rows:
             want[(mid, pos, *[r[c] for c in L.text_columns])] += 1
     assert got == want
 
 
-def test_atomic_messages(spark, tables, judged):
+def test_atomic_messages(spark, tables, assessed):
     got = {r.message_id: (r.status, r.reason) for r in feed_jobs.atomic_messages_job(spark, tables).collect()}
-    want = {mid: (j[0], j[1]) for mid, j in judged.items()}
+    want = {mid: (j[0], j[1]) for mid, j in assessed.items()}
     assert got == want
     assert {"envelope", "xml", "rejected"} <= {r for _, r in want.values()}
 
 
-def test_check_envelope(spark, tables, judged):
+def test_check_envelope(spark, tables, assessed):
     got = {r.message_id: (r.payload, r.envelope_ok) for r in feed_jobs.check_envelope_job(spark, tables).collect()}
-    assert got == {mid: (j[2], j[3]) for mid, j in judged.items()}
+    assert got == {mid: (j[2], j[3]) for mid, j in assessed.items()}
 
 
 def test_outcome_counts_cover_every_delivery(spark, tables, feed):
@@ -92,13 +92,13 @@ def test_batch_load_matches_row_by_row_model(spark, tables, feed):
     assert got == norm
 
 
-def test_dead_letters(spark, tables, feed, judged):
+def test_dead_letters(spark, tables, feed, assessed):
     got = Counter((r.message_id, r.reason, r.text) for r in feed_jobs.dead_letter_quarantine(spark, tables).collect())
     want = Counter()
     for d in feed:
         if not d["value"]:
             continue
-        status, reason, payload, *_ = judged[d["message_id"]]
+        status, reason, payload, *_ = assessed[d["message_id"]]
         if status == -1:
             text = payload if payload is not None else d["value"].decode("utf-8", "replace")
             want[(d["message_id"], reason, text)] += 1

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 import pytest
 
-from feedkeeper.plans import feed_jobs, load_jobs, roster_reports
+from feedkeeper.plans import feed_jobs, roster_reports
 from feedkeeper.plans.reference_sql import reference_names, reference_sql
 
 JOBS = {

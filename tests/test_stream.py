@@ -80,7 +80,7 @@ def _stream(spark, scratch, fail_at=None):
     return settings, batches, state
 
 
-def _batch_reference(spark, scratch, batches):
+def _one_batch_load(spark, scratch, batches):
     feed = feed_df(spark, [m for b in batches for m in b])
     roster = SnapshotTable(spark, f"{scratch}/ref/roster", _empty_roster(spark))
     res = load_batch(spark, feed, roster, LIMITS, datetime(2026, 3, 30, tzinfo=timezone.utc), f"{scratch}/ref", 0)
@@ -94,7 +94,7 @@ def _text(df):
 def test_stream_equals_batch_and_counts_each_delivery(spark, scratch):
     settings, batches, _ = _stream(spark, scratch)
     final = latest_roster(spark, settings.roster_path)
-    ref = _batch_reference(spark, scratch, batches)
+    ref = _one_batch_load(spark, scratch, batches)
     assert _text(final) == _text(ref)
     assert final.where(F.col("create_time") > F.col("update_time")).count() == 0
     counts = spark.read.parquet(f"{settings.out_root}/outcome_counts")
@@ -109,7 +109,7 @@ def test_restart_after_failure_replays_the_batch_once(spark, scratch):
     settings, batches, state = _stream(spark, scratch, fail_at=1)
     assert state["runs"] == 4
     final = latest_roster(spark, settings.roster_path)
-    ref = _batch_reference(spark, scratch, batches)
+    ref = _one_batch_load(spark, scratch, batches)
     assert _text(final) == _text(ref)
     counts = spark.read.parquet(f"{settings.out_root}/outcome_counts")
     assert counts.agg(F.sum("count")).first()[0] == sum(1 for b in batches for m in b if m[1])
