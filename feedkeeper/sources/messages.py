@@ -65,6 +65,32 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streamin
     return reader.load(path)
 
 
+def read_message_files(spark: SparkSession, path: str, source: str, streaming: bool = False,
+                       max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    """Messages landed one per file (``binaryFile``), as landed-message rows.
+
+    ``value`` is the file's bytes, ``received_at`` its modification time and
+    ``message_id`` its path, which is unique per landed file; ``source`` names
+    the reader that landed the folder. Files landed later arrive in later
+    micro-batches when streaming.
+    """
+    if streaming:
+        reader = spark.readStream.format("binaryFile")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path)
+    return files.select(
+        F.lit(source).alias("source"),
+        F.col("path").alias("message_id"),
+        F.col("modificationTime").cast("timestamp").alias("received_at"),
+        F.col("content").alias("value"),
+    )
+
+
 def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
 

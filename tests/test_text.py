@@ -149,3 +149,23 @@ def test_read_refuses_other_schema(spark, scratch):
         .write.parquet(extra)
     with pytest.raises(SchemaMismatch):
         read_messages(spark, extra, streaming=True)
+
+
+def test_read_message_files(spark, scratch):
+    import os
+
+    from feedkeeper.sources.messages import MESSAGE_SCHEMA, read_message_files
+    from feedkeeper.plans.stage import stage_deliveries
+
+    folder = f"{scratch}/files"
+    os.makedirs(folder)
+    # Made-up messages, one per landed file.
+    bodies = ["<M><TopicData><![CDATA[<R><SysInfo><MessageSequenceID>0</MessageSequenceID>"
+              "</SysInfo></R>]]></TopicData></M>", ""]
+    for i, body in enumerate(bodies):
+        with open(f"{folder}/m{i}.xml", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    df = read_message_files(spark, folder, "q9", glob="*.xml")
+    assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in MESSAGE_SCHEMA.fields]
+    st = stage_deliveries(df).select("source", "messagesequenceid", "status").collect()
+    assert [tuple(r) for r in st] == [("q9", "0", 1)]
