@@ -139,3 +139,19 @@ def test_last_write_wins_keeps_message_and_position(spark):
     assert rows.select("message_id", "crew_pos", "post").collect() == [("a", 1, "p2")]
     assert rows.columns == ["message_id", "crew_pos"] + L.text_columns
     assert rows.where(F.col("id_no").isNull()).count() == 0
+
+
+def test_result_does_not_depend_on_partitioning(spark):
+    rnd = random.Random(11)
+    msgs = []
+    for n in range(30):
+        crew = [crew_xml(Id_No=rnd.choice(["A", "B", ""]), Post=rnd.choice(["p", "q"])) for _ in range(rnd.randint(0, 3))]
+        msgs.append((f"m{rnd.randint(0, 15):02d}", message(seq=str(rnd.randint(0, 3)), crew=crew), rnd.randint(0, 5)))
+    target = [_roster_row(messagesequenceid="1", flight_id="F1", mm_leg_id="1", id_no="A", post="t")]
+    results = []
+    for parts in (1, 7):
+        feed = feed_df(spark, msgs).repartition(parts)
+        rows = last_write_wins(accepted_rows(tag_messages(feed, {})))
+        merged = merge_upsert(_roster(spark, target).repartition(parts), rows, NOW)
+        results.append(Counter(tuple(r) for r in merged.collect()))
+    assert results[0] == results[1]
