@@ -1,0 +1,18 @@
+"""Tables that a job writes between its steps, in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from feedkeeper.sinks.store import new_run_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back, so later steps don't compute it again.
+
+    The table lies in the folder that ``spark.checkpoint.dir`` names, which all
+    executors reach, so it outlives the executors that wrote it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
