@@ -21,8 +21,6 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.tables import written
-
 #: Magic number of the leading frame with the dictionary, and of the empty frames between records.
 DICTIONARY_FRAME, EMPTY_FRAME = 0x184D2A5D, 0x184D2A50
 DICTIONARY_BYTES = 32_768
@@ -53,7 +51,7 @@ def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
 def write_archives(records: DataFrame, path: str, archived_at: datetime, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write planned records to archives of about ``archive_bytes`` of payload each, in the new folder ``path``."""
-    size = records.agg(F.sum(F.coalesce(F.length("payload"), F.lit(0)) + 600)).first()[0] or 0
+    size = records.agg(F.sum(F.col("n_bytes") + 600)).first()[0] or 0
     stamp = archived_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,9 +145,14 @@ def _frames(archive: pa.Buffer) -> Iterator[bytes]:
         if data[at:at + 4] == _SEPARATOR[:4].encode():
             at += 8
             continue
-        frame = reader.decompressobj()
-        record = frame.decompress(data[at:])
-        at = len(data) - len(frame.unused_data)
+        frame, record = reader.decompressobj(), b""
+        while not frame.eof:
+            if at >= len(data):
+                raise ValueError("an archive ends inside a record")
+            part = data[at:at + 16384]
+            record += frame.decompress(part)
+            at += len(part)
+        at -= len(frame.unused_data)
         yield record
 
 
@@ -170,5 +173,5 @@ def _parsed(record: bytes) -> dict:
 
 def archive_pages(pages: DataFrame, path: str, archived_at: datetime) -> DataFrame:
     """Archive a table of pages in the new folder ``path`` and return what the archives hold."""
-    write_archives(written(plan_records(pages), "planned_records"), path, archived_at)
+    write_archives(plan_records(pages), path, archived_at)
     return read_archives(pages.sparkSession, path)
