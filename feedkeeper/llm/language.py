@@ -97,7 +97,7 @@ def train(labelled: DataFrame, per_language: int = 1000, id_col: str = "doc_id",
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(lang, features(text).astype(np.float32).tobytes())
+            pairs = [(lang, features(text).astype(np.float16).tobytes())
                      for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                      if _LETTER.search(text)]
             langs, data = zip(*pairs) if pairs else ((), ())
@@ -106,7 +106,10 @@ def train(labelled: DataFrame, per_language: int = 1000, id_col: str = "doc_id",
     sample = sorted(map(tuple, rows.where(wanted).select("text", "lang").mapInArrow(
         vectors, "lang string, x binary").collect()))
     langs = np.array([lang for lang, _ in sample])
-    x = np.array([np.frombuffer(v, np.float32) for _, v in sample]).reshape(len(sample), 1 << _BITS)
+    x = np.empty((len(sample), 1 << _BITS), np.float32)
+    for i, (_, vector) in enumerate(sample):
+        x[i] = np.frombuffer(vector, np.float16)
+    del sample
     families: dict[str, list[str]] = {}
     for lang in sorted(set(langs.tolist())):
         families.setdefault(_FAMILY.get(lang, lang), []).append(lang)
