@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.hashing import WordNames, alnum_words, rolling
-from feedkeeper.llm.tables import written
+from feedkeeper.sinks.store import written
 
 BITMAP_BITS = 26
 SHINGLE = 3
@@ -44,15 +44,16 @@ def find_leaks(documents: DataFrame, items: DataFrame, window: int = 10, id_col:
         items.select(F.col(item_id_col).cast("string").alias("item_id"), F.col(item_text_col).cast("binary"))
         .distinct().mapInArrow(_item_shingles(window), "item_id string, words array<string>, shingle long, at int"),
         "item_shingles")
+    lengths = [n for n, in parts.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect()]
     docs = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    counts = docs.select("text").mapInArrow(_count(_bitmap(parts)), "shingle long, n long").groupBy("shingle").agg(
+    counts = docs.select("text").mapInArrow(_count(_bitmap(parts), lengths), "shingle long, n long").groupBy("shingle").agg(
         F.sum("n").alias("n"))
     rarest = written(
         parts.join(counts, "shingle").groupBy("item_id", "words").agg(
             F.min_by(F.struct("shingle", "at"), F.struct("n", "shingle", "at")).alias("rarest"))
         .select("item_id", "words", "rarest.*"), "rarest_shingles")
     found = docs.mapInArrow(
-        _candidates(_bitmap(rarest), window),
+        _candidates(_bitmap(rarest), lengths, window),
         f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, n_words long, "
         "near array<struct<shingle:long,place:int,first:int,around:array<string>>>")
     start = "near.place - at"
@@ -97,43 +98,40 @@ def _item_shingles(window: int):
 
 def _bitmap(shingles: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A test that passes all given shingles and few others; its size doesn't grow with them."""
-    place = f"(shingle & {(1 << BITMAP_BITS) - 1})"
+    mask = (1 << BITMAP_BITS) - 1
+    place = f"((shingle & {mask}) + 1)"  # Spark numbers the places of a bitmap from 1
     parts = shingles.groupBy(F.expr(f"bitmap_bucket_number({place})")).agg(
         F.expr(f"bitmap_construct_agg(bitmap_bit_position({place}))")).collect()
-    bits = np.zeros((1 << BITMAP_BITS) // 8 + 4096, np.uint8)
+    bits = np.zeros((mask + 1) // 8, np.uint8)
     for bucket, part in parts:
-        # Bucket b holds the values from 32768 * (b - 1) + 1 on; bucket 0 holds 0 alone.
-        at = 4096 * bucket
-        bits[at:at + 4096] = np.frombuffer(part, np.uint8)
+        bits[4096 * (bucket - 1):4096 * bucket] = np.frombuffer(part, np.uint8)
     sent = shingles.sparkSession.sparkContext.broadcast(bits)
 
     def passes(hashes: np.ndarray) -> np.ndarray:
-        value = hashes & ((1 << BITMAP_BITS) - 1)
-        bucket, bit = np.where(value > 0, 1 + (value - 1) // 32768, 0), np.where(value > 0, (value - 1) % 32768, 0)
-        return (sent.value[4096 * bucket + bit // 8] >> (bit % 8).astype(np.uint8) & 1) > 0
+        return sent.value[(hashes & mask) >> 3] >> (hashes & 7).astype(np.uint8) & 1
     return passes
 
 
-def _needed(words: list[bytes], names: WordNames, passes: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places and hashes of the shingles, of every length in use, that pass the bitmap."""
+def _needed(words: list[bytes], names: WordNames, passes: Callable, lengths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and hashes of the shingles, of the lengths in use, that pass the bitmap."""
     hashes = names.of(words)
-    for n in range(1, SHINGLE + 1):
+    for n in lengths:
         of_n = _shingles(hashes, n)
         at = np.flatnonzero(passes(of_n))
         yield at, of_n[at]
 
 
-def _count(passes: Callable):
+def _count(passes: Callable, lengths: list[int]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = WordNames()
         for batch in batches:
-            found = [h for text in batch.column(0) for _, h in _needed(alnum_words(text.as_py() or b""), names, passes)]
+            found = [h for text in batch.column(0) for _, h in _needed(alnum_words(text.as_py() or b""), names, passes, lengths)]
             shingle, n = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(shingle), pa.array(n.astype(np.int64))], ["shingle", "n"])
     return run
 
 
-def _candidates(passes: Callable, window: int):
+def _candidates(passes: Callable, lengths: list[int], window: int):
     """Each document with the needed shingles in it and the words around them."""
     kind = pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int32()), ("first", pa.int32()),
                                ("around", pa.list_(pa.string()))]))
@@ -152,7 +150,7 @@ def _candidates(passes: Callable, window: int):
                 near.append([
                     {"shingle": h, "place": i, "first": max(i - window + 1, 0),
                      "around": [w.decode() for w in words[max(i - window + 1, 0):i + window]]}
-                    for at, found in _needed(words, names, passes) for i, h in zip(at.tolist(), found.tolist())])
+                    for at, found in _needed(words, names, passes, lengths) for i, h in zip(at.tolist(), found.tolist())])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(n_words, pa.int64()),
                  pa.array(near, kind)], ["doc_id", "text_hash", "n_words", "near"])
