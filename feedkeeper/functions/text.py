@@ -82,7 +82,7 @@ def digits_number(text: Column) -> Column:
     """
     stripped = F.regexp_replace(text, "^0+(?=.)", "")
     return F.when(
-        text.rlike("^[0-9]+$"),
+        text.rlike(r"^[0-9]+\z"),
         F.struct(F.char_length(stripped).alias("digits"), stripped.alias("value")),
     )
 
@@ -108,3 +108,8 @@ def parse_send_time(text: Column) -> Column:
         F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")),
     )
     return F.coalesce(plain, compact, iso)
+
+
+def utc_date(instant: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(cast(floor(unix_micros({instant}) / 86400000000) AS int))")

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from feedkeeper.functions import sql
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 
-# A limits table describes the columns of one table; it can never hold more
-# rows than this without being something else.
-MAX_LIMIT_ROWS = 10_000
-
-
 @dataclass(frozen=True)
 class ColumnLimit:
     max_length: int | None
@@ -32,24 +27,15 @@ def load_column_limits(limits: DataFrame | None, layout: FeedLayout = CREW_LAYOU
     """Read a ``(column_name, max_length, not_null)`` table into a dict by column.
 
     Names match the layout's text columns ignoring case and surrounding spaces;
-    other names are ignored. A NULL max_length means no length limit. The table
-    has one row per column of the target, so it is read to the driver once (its
-    size is checked) and turned into column expressions.
+    other names are ignored. A NULL max_length means no length limit. Only the rows
+    of known columns reach the driver, where they become column expressions.
     """
     if limits is None:
         return {}
-    rows = limits.select("column_name", "max_length", "not_null").limit(MAX_LIMIT_ROWS + 1).collect()
-    if len(rows) > MAX_LIMIT_ROWS:
-        raise ValueError(f"column limits table holds more than {MAX_LIMIT_ROWS} rows")
-    known = set(layout.text_columns)
-    out: dict[str, ColumnLimit] = {}
-    for r in rows:
-        if r["column_name"] is None:
-            continue
-        name = r["column_name"].strip().lower()
-        if name in known:
-            out[name] = ColumnLimit(r["max_length"], bool(r["not_null"]))
-    return out
+    name = F.lower(F.trim("column_name"))
+    rows = limits.where(name.isin(layout.text_columns)).groupBy(name.alias("column_name")).agg(
+        F.min("max_length").alias("max_length"), F.max("not_null").alias("not_null")).collect()
+    return {r["column_name"]: ColumnLimit(r["max_length"], bool(r["not_null"])) for r in rows}
 
 
 def violates_sql(value: str, limit: ColumnLimit) -> str:

@@ -17,11 +17,6 @@ from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 
 DEFAULT_WRITE_ORDER = ("received_at", "message_id", "crew_pos")
 
-# Above this many distinct message ids in a batch, the merge joins the whole
-# target instead of first narrowing it with a broadcast of those ids.
-BROADCAST_IDS_LIMIT = 2_000_000
-
-
 def full_key(layout: FeedLayout = CREW_LAYOUT) -> Column:
     """True when every key part is non-NULL (the row can match a target row)."""
     return F.expr(sql.all_of([f"{sql.ident(k)} IS NOT NULL" for k in layout.key]))
@@ -53,84 +48,47 @@ def last_write_wins(rows: DataFrame, layout: FeedLayout = CREW_LAYOUT,
     return latest.unionByName(nulls)
 
 
-def _narrow_target(target: DataFrame, ids: DataFrame, layout: FeedLayout,
-                   limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Split the target into rows a batch may touch and rows it cannot.
-
-    The key includes the message id (the first key part), so a target row whose
-    id is not in the batch cannot match. When the batch's distinct ids are few
-    (counted, not assumed), they are broadcast and the untouched rows skip the
-    shuffle entirely. Otherwise the whole target takes part in the join.
-    """
-    first = layout.key[0]
-    ids = ids.select(first).where(F.col(first).isNotNull()).distinct()
-    if limit <= 0 or ids.limit(limit + 1).count() > limit:
-        return target, None
-    ids = F.broadcast(ids)
-    return target.join(ids, first, "left_semi"), target.join(ids, first, "left_anti")
-
-
-def merge_upsert(target: DataFrame, rows: DataFrame, now: datetime | Column,
-                 layout: FeedLayout = CREW_LAYOUT, with_action: bool = False,
-                 broadcast_ids_limit: int = BROADCAST_IDS_LIMIT,
-                 candidate_ids: DataFrame | None = None) -> DataFrame:
+def merge_upsert(target: DataFrame, rows: DataFrame, now: datetime | Column | None = None,
+                 layout: FeedLayout = CREW_LAYOUT, with_action: bool = False) -> DataFrame:
     """Upsert ``rows`` into ``target`` by the layout's key.
 
     A target row whose key equals a row's key takes every other text column
     from the row, NULLs included, keeps ``create_time`` and sets ``update_time``
     to ``now``. A row that matches nothing is inserted with both audit times
     ``now``. Unmatched target rows stay as they are; nothing is deleted. Rows
-    must have unique full keys (see :func:`last_write_wins`).
+    must have unique full keys (see :func:`last_write_wins`). Without ``now``,
+    rows bring their own ``create_time`` and ``update_time``.
 
     With ``with_action`` an ``action`` column tells 'insert', 'update' or 'keep'.
-    ``candidate_ids`` may give a superset of the batch's values of the first key
-    part, cheaper to compute than from ``rows`` (for example from the messages
-    before flattening); it only serves to narrow the target.
+
+    The target is left-joined to the rows, which Spark broadcasts when it
+    measures them as small, so an untouched target isn't shuffled for a small
+    batch. Rows whose key the target lacks are found from the keys alone.
     """
-    now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
-    cols = layout.table_columns
-    text = layout.text_columns
-    non_key = layout.non_key_columns
+    cols, text, keys = layout.table_columns, layout.text_columns, list(layout.key)
     q = sql.ident
-
+    if now is not None:
+        when = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
+        rows = rows.withColumns({"create_time": when, "update_time": when})
+    rows = rows.selectExpr(*[q(c) for c in cols])
     target = target.selectExpr(*[q(c) for c in cols])
-    rows = rows.selectExpr(*[q(c) for c in text])
     t_full = target.where(full_key(layout))
-    t_null = target.where(~full_key(layout))
-    r_full = rows.where(full_key(layout))
-    r_null = rows.where(~full_key(layout))
-
-    ids = candidate_ids if candidate_ids is not None else r_full
-    t_hit, t_miss = _narrow_target(t_full, ids, layout, broadcast_ids_limit)
-
-    t = t_hit.selectExpr(*[f"{q(c)} AS {q('t_' + c)}" for c in cols], "true AS _t")
-    r = r_full.selectExpr(*[f"{q(c)} AS {q('r_' + c)}" for c in text], "true AS _r")
-    cond = F.expr(sql.all_of([f"{q('t_' + k)} = {q('r_' + k)}" for k in layout.key]))
-    joined = t.join(r, cond, "full_outer").withColumn("_now", now_col)
-    merged_cols = (
-        [f"coalesce({q('t_' + k)}, {q('r_' + k)}) AS {q(k)}" for k in layout.key]
-        + [f"CASE WHEN _r IS NOT NULL THEN {q('r_' + c)} ELSE {q('t_' + c)} END AS {q(c)}" for c in non_key]
-        + ["CASE WHEN _t IS NOT NULL THEN t_create_time ELSE _now END AS create_time",
-           "CASE WHEN _r IS NOT NULL THEN _now ELSE t_update_time END AS update_time"]
-    )
-    action = ["CASE WHEN _t IS NOT NULL AND _r IS NOT NULL THEN 'update' "
-              "WHEN _r IS NOT NULL THEN 'insert' ELSE 'keep' END AS action"]
-    merged = joined.selectExpr(*merged_cols, *(action if with_action else [])).selectExpr(
-        *[q(c) for c in cols], *(["action"] if with_action else [])
-    )
+
+    new = rows.where(full_key(layout)).selectExpr(*[f"{q(c)} AS {q('r_' + c)}" for c in cols], "true AS _r")
+    same = F.expr(sql.all_of([f"{q(k)} = {q('r_' + k)}" for k in keys]))
+    changed = [q(k) if k in keys or k == "create_time" else f"IF(_r, {q('r_' + k)}, {q(k)}) AS {q(k)}" for k in cols]
+    kept = t_full.join(new, same, "left").withColumn("_r", F.coalesce("_r", F.lit(False))).selectExpr(
+        *changed, *(["IF(_r, 'update', 'keep') AS action"] if with_action else []))
+
+    matched = t_full.select(*keys).join(rows.where(full_key(layout)).select(*keys), keys, "left_semi").distinct()
+    inserted = rows.where(full_key(layout)).join(matched, keys, "left_anti").selectExpr(*[q(c) for c in cols])
 
     def tagged(df: DataFrame, value: str) -> DataFrame:
         return df.withColumn("action", F.lit(value)) if with_action else df
 
-    inserted_null = r_null.withColumn("_now", now_col).selectExpr(
-        *[q(c) for c in text], "_now AS create_time", "_now AS update_time")
-    parts = [merged, tagged(t_null, "keep"), tagged(inserted_null, "insert")]
-    if t_miss is not None:
-        parts.append(tagged(t_miss.selectExpr(*[q(c) for c in cols]), "keep"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return (kept.unionByName(tagged(target.where(~full_key(layout)), "keep"))
+            .unionByName(tagged(inserted, "insert"))
+            .unionByName(tagged(rows.where(~full_key(layout)), "insert")))
 
 
 def merge_action_counts(target: DataFrame, rows: DataFrame,

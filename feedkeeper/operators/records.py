@@ -47,20 +47,43 @@ def payload_schema(layout: FeedLayout = CREW_LAYOUT) -> T.StructType:
     )
 
 
+def _exact_names(payload: str, layout: FeedLayout) -> str:
+    """SQL: the payload with every element whose name differs from a declared one in case alone renamed.
+
+    ``from_xml`` would otherwise read it as the declared element.
+    """
+    names = "|".join(sorted({layout.header_block, layout.parent_block, layout.item_block, layout.item_element,
+                             *layout.header_fields, *layout.parent_fields, *layout.item_fields}))
+    other = rf"(</?)(?!(?:{names})[\s/>])((?i:{names})[\s/>])"
+    return f"regexp_replace({payload}, {sql.string(other)}, '$1_$2')"
+
+
+def _ends_with_root(payload: str) -> str:
+    """SQL: nothing but white space, comments and processing instructions follows the root element.
+
+    ``from_xml`` stops reading at the root's end. A root isn't expected to hold
+    an element of its own name.
+    """
+    root = f"regexp_extract({payload}, '<([^\\\\s/>!?][^\\\\s/>]*)', 1)"
+    after = f"get(split({payload}, concat('</\\\\Q', {root}, '\\\\E\\\\s*>'), 2), 1)"
+    after_empty = f"regexp_extract({payload}, {sql.string(r'(?s)<[^!?/][^>]*/>(.*)')}, 1)"
+    return f"coalesce({after}, {after_empty}) RLIKE {sql.string(r'(?s)^(?:\s|<!--.*?-->|<[?].*?[?]>)*\z')}"
+
+
 def parse_messages(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "payload") -> DataFrame:
     """Add ``parsed`` (the nested record) and ``xml_ok`` beside the payload text.
 
-    ``xml_ok`` is true when the payload is present and well-formed. The parse is
-    emitted through a one-element generator so that later filters and
-    projections reference its output instead of copying the ``from_xml`` call.
+    ``xml_ok`` is true when the payload is present and one well-formed document.
+    The parse is emitted through a one-element generator so that later filters
+    and projections reference its output instead of copying the ``from_xml`` call.
     """
-    parsed = F.from_xml(F.col(col), payload_schema(layout), XML_OPTIONS)
-    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("parsed")))))
+    parsed = F.from_xml(F.expr(_exact_names(sql.ident(col), layout)), payload_schema(layout), XML_OPTIONS)
+    whole = F.expr(_ends_with_root(sql.ident(col)))
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("parsed"), whole.alias("_whole")))))
     # Only generator output is referenced, so no filter on xml_ok is pushed
     # below the parse (parsing NULL gives NULL).
-    return out.withColumn(
-        "xml_ok", F.col("parsed").isNotNull() & F.col(f"parsed.{CORRUPT}").isNull()
-    )
+    return out.withColumn("xml_ok", F.coalesce(
+        F.col("parsed").isNotNull() & F.col(f"parsed.{CORRUPT}").isNull() & F.col("_whole"), F.lit(False))).drop("_whole")
 
 
 def _joined_text(elements: str) -> str:

@@ -18,7 +18,7 @@ from feedkeeper.plans.load import tag_messages
 from feedkeeper.plans.stage import crew_rows, stage_deliveries
 from feedkeeper.plans.tables import read_feed, read_limits
 from feedkeeper.sinks.outcomes import dead_letters, outcome_counts
-from feedkeeper.sinks.store import new_run_dir, write_batch_output
+from feedkeeper.sinks.store import new_run_dir, written
 from feedkeeper.sources.messages import distinct_deliveries, drop_empty_messages, union_sources
 
 LAYOUT = CREW_LAYOUT
@@ -26,12 +26,12 @@ LAYOUT = CREW_LAYOUT
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-empty stored messages, one row per message_id."""
-    return distinct_deliveries(drop_empty_messages(read_feed(spark, tables_dir)))
+    return distinct_deliveries(drop_empty_messages(read_feed(spark, tables_dir, spread=True)))
 
 
 def _staged_messages(spark: SparkSession, tables_dir: str, limits: bool = False) -> DataFrame:
     lim = read_limits(spark, tables_dir) if limits else {}
-    return stage_deliveries(distinct_deliveries(read_feed(spark, tables_dir)), lim)
+    return stage_deliveries(distinct_deliveries(read_feed(spark, tables_dir, spread=True)), lim)
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crew_feed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed messages exactly as stored, with the declared schema enforced."""
-    return read_feed(spark, tables_dir, spread=False)
+    return read_feed(spark, tables_dir)
 
 
 def union_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def atomic_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _deliveries_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored non-empty row (a delivery), tagged with its outcome."""
-    return tag_messages(read_feed(spark, tables_dir), read_limits(spark, tables_dir), LAYOUT)
+    return tag_messages(read_feed(spark, tables_dir, spread=True), read_limits(spark, tables_dir), LAYOUT)
 
 
 
@@ -161,24 +161,25 @@ def batch_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_letter_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every failed delivery with its reason and text, written as a dead-letter table.
 
-    The table is written once to a fresh folder under the shared root and read
-    back, so the payloads never pass through logs or the driver.
+    The table is written once, one folder per received UTC date, under the shared
+    root and read back, so the payloads never pass through logs or the driver.
     """
     out = new_run_dir(spark, "dead_letters")
-    path = write_batch_output(dead_letters(_deliveries_tagged(spark, tables_dir)), out, "dead_letters", 0)
-    return spark.read.parquet(path)
+    letters = dead_letters(_deliveries_tagged(spark, tables_dir)).withColumn("received_date", tx.utc_date("batch_start"))
+    letters.write.partitionBy("received_date").parquet(out)
+    return spark.read.parquet(out).drop("received_date")
 
 
 # ---------------------------------------------------------------- feed reports
 
 
-def _day(col: str = "received_at"):
-    return F.to_date(F.col(col))
+def _day():
+    return tx.utc_date("received_at")
 
 
 def feed_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and reader: deliveries and how each ended, in one pass over the feed."""
-    st = stage_deliveries(read_feed(spark, tables_dir), read_limits(spark, tables_dir), LAYOUT,
+    st = stage_deliveries(read_feed(spark, tables_dir, spread=True), read_limits(spark, tables_dir), LAYOUT,
                           keep_empty=True)
 
     def n(cond):
@@ -255,16 +256,16 @@ def out_of_order_revisions(spark: SparkSession, tables_dir: str, bucket: str = "
     leg that recurs all month never lands in one task.
     """
     p = _parsed(spark, tables_dir).where(
-        (F.col("flight_id") != "") & (F.col("mm_leg_id") != "") & F.col("messagesequenceid").rlike("^[0-9]+$")
+        (F.col("flight_id") != "") & (F.col("mm_leg_id") != "") & F.col("messagesequenceid").rlike(r"^[0-9]+\z")
     )
     num = tx.digits_number(F.col("messagesequenceid"))
-    m = p.select(
+    m = written(p.select(
         "message_id", "flight_id", "mm_leg_id", "messagesequenceid",
         F.struct(num["digits"].alias("d"), num["value"].alias("v"),
                  F.col("messagesequenceid").alias("s")).alias("num"),
         F.unix_micros("received_at").alias("t"),
         F.date_trunc(bucket, "received_at").alias("b"),
-    )
+    ), "numbered_messages")
     leg = ["flight_id", "mm_leg_id"]
     per_bucket = m.groupBy(*leg, "b").agg(F.max("num").alias("bmax"))
     earlier_buckets = per_bucket.select(
@@ -303,7 +304,7 @@ def ride_along_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed deliveries per UTC day and message type as written (every stored row counts)."""
-    st = stage_deliveries(read_feed(spark, tables_dir), {}, LAYOUT).where(F.col("xml_ok"))
+    st = stage_deliveries(read_feed(spark, tables_dir, spread=True), {}, LAYOUT).where(F.col("xml_ok"))
     return st.groupBy(_day().alias("day"), "messagetype").agg(F.count(F.lit(1)).alias("messages"))
 
 

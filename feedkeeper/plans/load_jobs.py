@@ -29,7 +29,7 @@ def load_feed(spark: SparkSession, tables_dir: str, now: datetime = LOAD_TIME,
     """Load the whole feed as one batch; returns the roster table and the batch result."""
     out_root = out_root or new_run_dir(spark, "batch_load")
     roster = roster or SnapshotTable(spark, f"{out_root}/roster", read_roster(spark, tables_dir))
-    result = load_batch(spark, read_feed(spark, tables_dir), roster, read_limits(spark, tables_dir),
+    result = load_batch(spark, read_feed(spark, tables_dir, spread=True), roster, read_limits(spark, tables_dir),
                         now, out_root, batch_id, LAYOUT)
     return roster, result
 
@@ -66,12 +66,12 @@ def daily_load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Snapsho
     after every day. The day list is the distinct received dates, one row per
     calendar day, read to the driver to order the batches.
     """
-    feed = read_feed(spark, tables_dir)
+    feed = read_feed(spark, tables_dir, spread=True)
     limits = read_limits(spark, tables_dir)
     out_root = new_run_dir(spark, "daily_load")
     roster = SnapshotTable(spark, f"{out_root}/roster", read_roster(spark, tables_dir))
     tagged_path = f"{out_root}/tagged"
-    (tag_messages(feed, limits, LAYOUT).withColumn("load_date", F.to_date("received_at"))
+    (tag_messages(feed, limits, LAYOUT).withColumn("load_date", tx.utc_date("received_at"))
      .write.mode("overwrite").partitionBy("load_date").parquet(tagged_path))
     tagged = spark.read.parquet(tagged_path)
     write_batch_output(dead_letters(tagged), out_root, "dead_letters", 0)
@@ -95,7 +95,7 @@ def daily_load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Snapsho
 def tagged_feed(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> tuple[DataFrame, str]:
     """The whole feed tagged with outcomes, written once to a run folder and read back."""
     out_root = out_root or new_run_dir(spark, "tagged")
-    tagged = tag_messages(read_feed(spark, tables_dir), read_limits(spark, tables_dir), LAYOUT)
+    tagged = tag_messages(read_feed(spark, tables_dir, spread=True), read_limits(spark, tables_dir), LAYOUT)
     return spark.read.parquet(write_batch_output(tagged, out_root, "tagged", 0)), out_root
 
 
@@ -123,10 +123,14 @@ def roster_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = list(LAYOUT.key)
     non_key = LAYOUT.non_key_columns
     a_full = after.where(full_key(LAYOUT))
-    b = before.where(full_key(LAYOUT)).select(
-        *keys, *[F.col(c).alias(f"b_{c}") for c in non_key + ["update_time"]], F.lit(True).alias("_b")
+    # Rows that share a key are updated to the same values; each is matched with the row it was.
+    first = F.row_number().over(Window.partitionBy(*keys, "create_time").orderBy("update_time", *non_key))
+    a_full = a_full.withColumn("_nth", first)
+    b = before.where(full_key(LAYOUT)).withColumn("_nth", first).select(
+        *keys, "create_time", "_nth", *[F.col(c).alias(f"b_{c}") for c in non_key + ["update_time"]],
+        F.lit(True).alias("_b")
     )
-    j = a_full.join(b, keys, "left")
+    j = a_full.join(b, [*keys, "create_time", "_nth"], "left")
     changed = F.array_sort(F.array_compact(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"b_{c}")), F.lit(c)) for c in non_key
     ])))
@@ -148,7 +152,7 @@ def _numbered(roster: DataFrame) -> DataFrame:
     """Rows with leg, member and an all-digit message number, plus its numeric form."""
     r = roster.where(
         F.col("flight_id").isNotNull() & F.col("mm_leg_id").isNotNull() & F.col("id_no").isNotNull()
-        & F.col("messagesequenceid").rlike("^[0-9]+$")
+        & F.col("messagesequenceid").rlike(r"^[0-9]+\z")
     )
     num = tx.digits_number(F.col("messagesequenceid"))
     return r.withColumn("_nd", num["digits"]).withColumn("_nv", num["value"])
@@ -165,9 +169,11 @@ def latest_roster(roster: DataFrame) -> DataFrame:
     top = r.groupBy(*leg).agg(F.max(F.struct("_nd", "_nv")).alias("_m")).select(
         *leg, F.col("_m._nd").alias("_nd"), F.col("_m._nv").alias("_nv")
     )
-    return r.join(top, [*leg, "_nd", "_nv"]).select(
-        "flight_id", "mm_leg_id", "id_no", "messagesequenceid", "staff_name", "post", "rank_no", "flight_date"
-    )
+    member = [*leg, "id_no"]
+    shown = ["messagesequenceid", "staff_name", "post", "rank_no", "flight_date"]
+    # A roster can repeat a member of a message; the row updated last stands for it.
+    last = F.max_by(F.struct(*shown), F.struct("update_time", "create_time", *shown)).alias("_last")
+    return r.join(top, [*leg, "_nd", "_nv"]).groupBy(*member).agg(last).select(*member, "_last.*")
 
 
 def latest_roster_per_leg(spark: SparkSession, tables_dir: str) -> DataFrame:

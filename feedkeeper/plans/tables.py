@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedkeeper.functions import sql
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 from feedkeeper.operators.atomic import ColumnLimit, load_column_limits
-from feedkeeper.sources.messages import read_messages, spread_partitions
+from feedkeeper.sources.messages import read_messages, spread_messages
 
 FEED = "crew_feed"
 ROSTER = "crew_roster"
@@ -27,14 +27,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_feed(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
     """The landed messages, with the declared message schema enforced.
 
-    With ``spread`` a feed stored in few splits is spread over the cluster's
-    cores before parsing (see :func:`spread_partitions`).
+    With ``spread`` the messages are dealt over the cluster by their id, for jobs
+    that parse them (see :func:`spread_messages`).
     """
     feed = read_messages(spark, table_path(tables_dir, FEED))
-    return spread_partitions(feed) if spread else feed
+    return spread_messages(feed) if spread else feed
 
 
 def read_roster(spark: SparkSession, tables_dir: str, layout: FeedLayout = CREW_LAYOUT) -> DataFrame:

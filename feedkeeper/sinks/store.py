@@ -36,6 +36,16 @@ def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or shared_root(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back, so later steps don't compute it again.
+
+    The table lies under the shared root, so it outlives the executors that wrote it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -55,6 +65,26 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file from any storage that Spark reaches."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write (or overwrite) a small text file on any storage that Spark reaches."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 class SnapshotTable:
     """A table kept as one complete Parquet snapshot per batch id."""
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedkeeper.sinks.store import list_children
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -54,9 +56,11 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streamin
     Values are returned as stored: bytes are never decoded or trimmed and
     repeated rows stay. The schema is enforced, never inferred: files with other
     columns or types are refused. A stream picks up files landed later in later
-    micro-batches; ``max_files_per_trigger`` bounds the size of a micro-batch.
+    micro-batches; ``max_files_per_trigger`` bounds the size of a micro-batch. It
+    can start on a folder that is still empty.
     """
-    check_schema(spark, path, fmt, schema)
+    if not streaming or list_children(spark, path):
+        check_schema(spark, path, fmt, schema)
     if not streaming:
         return spark.read.format(fmt).schema(schema).load(path)
     reader = spark.readStream.format(fmt).schema(schema)
@@ -91,18 +95,14 @@ def read_message_files(spark: SparkSession, path: str, source: str, streaming: b
     )
 
 
-def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+def spread_messages(df: DataFrame) -> DataFrame:
+    """Deal messages over the cluster by their id, before parsing.
 
-    Parsing XML costs CPU per byte, so a landing file that is one Parquet row
-    group would otherwise be parsed by one task. Large inputs already arrive in
-    many splits and pass through without a shuffle.
+    Parsing costs far more per message than moving it, and a landing file can
+    hold many messages that would be parsed by one task. Copies of a message
+    come together, so dropping them afterwards needs no further shuffle.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    return df.repartition("message_id")
 
 
 def union_sources(sources: dict[str, DataFrame]) -> DataFrame:

@@ -1,45 +1,54 @@
-"""The streaming load: landed messages in, roster snapshots and side outputs out.
+"""The streaming load: landed messages in, roster changes and side outputs out.
 
 ``ingest_stream`` runs the stateless steps (decode, unwrap, parse, extract,
-filter, accept) inside the streaming query itself, planned once, and the
-merge of :func:`feedkeeper.plans.load.load_tagged` on every micro-batch
-through ``foreachBatch``. Structured Streaming records a batch's
-offsets before running it and its completion after, so after a crash the
-same batch id comes back with the same rows. The batch then reads the roster
-snapshot older than itself and overwrites its own outputs, which makes the
-replay leave exactly the state of a single run: no delivery is counted twice
-and rows with a NULL key part are not inserted twice.
-
-Sink settings (where the roster and side outputs go, or a database sink's
-connection) are looked up at the start of every micro-batch through a
-caller-supplied function, so a change applies from the next batch on.
+filter, accept) inside the streaming query itself, planned once. Every
+micro-batch then writes its own last writes per key, and :func:`latest_roster`
+merges them into the roster when it is read, so a batch costs what its messages
+cost, however large the roster is.
+
+Sink settings are looked up at the start of every micro-batch, so a change
+applies from the next batch on. The folders in use are recorded beside the
+checkpoint: changes written to an earlier folder stay part of the roster, and a
+batch that runs again after a failure replaces its own outputs, even if the
+settings changed in between.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 from feedkeeper.operators.atomic import ColumnLimit
-from feedkeeper.plans.load import BatchResult, load_tagged, tag_messages
-from feedkeeper.sinks.store import SnapshotTable, list_children
+from feedkeeper.operators.merge import full_key, last_write_wins, merge_upsert
+from feedkeeper.plans.load import tag_messages
+from feedkeeper.plans.stage import accepted_rows
+from feedkeeper.sinks.outcomes import dead_letters, outcome_counts
+from feedkeeper.sinks.store import list_children, read_text, write_batch_output, write_text
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 
 
 @dataclass
 class SinkSettings:
-    """Where a micro-batch writes. ``out_root`` holds side outputs; ``roster_path`` the snapshots."""
+    """Where a micro-batch writes.
+
+    ``out_root`` holds dead letters, counts and tagged messages, ``roster_path``
+    the roster changes (None: none are kept). ``database`` upserts tagged
+    deliveries and returns ``(message_id, status, reason)`` for them, as
+    :func:`feedkeeper.sinks.database.database_upsert` does; its outcomes then
+    decide the dead letters and counts.
+    """
 
     out_root: str
-    roster_path: str
-    extra: dict = field(default_factory=dict)
+    roster_path: str | None = None
+    database: Callable[[DataFrame, datetime], DataFrame] | None = None
 
 
 def utc_now() -> datetime:
@@ -48,49 +57,59 @@ def utc_now() -> datetime:
 
 def read_settings_file(spark: SparkSession, path: str) -> dict:
     """Read a small JSON settings document (one object) from any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-    finally:
-        stream.close()
-    return json.loads("\n".join(lines))
+    return json.loads(read_text(spark, path))
+
+
+def _recorded_folders(spark: SparkSession, checkpoint: str) -> dict[int, dict]:
+    """The folders in use, by the first batch that used them."""
+    root = f"{checkpoint.rstrip('/')}/folders"
+    return {int(n): json.loads(read_text(spark, f"{root}/{n}")) for n in list_children(spark, root) if n.isdigit()}
+
+
+def _fixed_folders(spark: SparkSession, checkpoint: str, batch_id: int, wanted: SinkSettings) -> SinkSettings:
+    """The wanted settings; for a batch that ran before, with the folders of that run."""
+    earlier = {n: f for n, f in _recorded_folders(spark, checkpoint).items() if n <= batch_id}
+    last = earlier[max(earlier)] if earlier else None
+    new = {"out_root": wanted.out_root, "roster_path": wanted.roster_path}
+    if last == new:
+        return wanted
+    if last and (batch_id in earlier or f"batch_id={batch_id}" in list_children(spark, f"{last['out_root']}/tagged")):
+        return SinkSettings(**last, database=wanted.database)
+    write_text(spark, f"{checkpoint.rstrip('/')}/folders/{batch_id}", json.dumps(new))
+    return wanted
 
 
 def ingest_stream(spark: SparkSession, messages: DataFrame, settings: Callable[[], SinkSettings],
-                  initial_roster: DataFrame, limits: dict[str, ColumnLimit], checkpoint: str,
+                  limits: dict[str, ColumnLimit], checkpoint: str,
                   trigger: dict | None = None, layout: FeedLayout = CREW_LAYOUT,
                   clock: Callable[[], datetime] = utc_now,
-                  after_batch: Callable[[int, BatchResult], None] | None = None,
-                  query_name: str | None = None, keep_snapshots: int | None = 2,
-                  charset: str = "UTF-8") -> StreamingQuery:
+                  after_batch: Callable[[int], None] | None = None,
+                  query_name: str | None = None, charset: str = "UTF-8") -> StreamingQuery:
     """Start the streaming load of ``messages`` (a streaming DataFrame of landed messages).
 
-    Each micro-batch resolves ``settings()``, reads the clock once (one ``now``
-    for every row it writes) and loads the batch onto the latest roster
-    snapshot older than itself, or ``initial_roster`` for the first.
-    ``after_batch`` runs once the batch's outputs are written and before
-    Spark records the batch as complete. Roster snapshots written by this
-    query are pruned to the newest ``keep_snapshots`` (None keeps all).
+    Each micro-batch resolves ``settings()`` and reads the clock once (one time
+    for every row it writes). ``after_batch`` runs once the batch's outputs are
+    written and before Spark records the batch as complete. Read the roster with
+    :func:`latest_roster`.
     """
-    tables: dict[str, SnapshotTable] = {}
     tagged = tag_messages(messages, limits, layout, charset)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        s = settings()
-        roster = tables.setdefault(s.roster_path, SnapshotTable(spark, s.roster_path, initial_roster))
-        result = load_tagged(spark, batch, roster, clock(), s.out_root, batch_id, layout)
+        to, now = _fixed_folders(spark, checkpoint, batch_id, settings()), clock()
+        batch = spark.read.schema(batch.schema).parquet(write_batch_output(batch, to.out_root, "tagged", batch_id))
+        if to.roster_path:
+            rows = last_write_wins(accepted_rows(batch, layout), layout).withColumn("written_at", F.lit(now).cast("timestamp"))
+            write_batch_output(rows, to.roster_path, "changes", batch_id)
+        if to.database:
+            found = to.database(batch, now)
+            path = write_batch_output(found, to.out_root, "database_outcomes", batch_id)
+            outcome = spark.read.schema(found.schema).parquet(path).groupBy("message_id").agg(
+                F.max(F.struct("status", "reason")).alias("outcome"))
+            batch = batch.drop("status", "reason").join(outcome, "message_id").select("*", "outcome.*")
+        write_batch_output(dead_letters(batch), to.out_root, "dead_letters", batch_id)
+        write_batch_output(outcome_counts(batch), to.out_root, "outcome_counts", batch_id)
         if after_batch is not None:
-            after_batch(batch_id, result)
-        if keep_snapshots:
-            roster.prune(keep_snapshots)
+            after_batch(batch_id)
 
     writer = tagged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
@@ -99,9 +118,28 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, settings: Callable[[
     return writer.start()
 
 
-def latest_roster(spark: SparkSession, roster_path: str, initial: DataFrame | None = None) -> DataFrame:
-    """The roster as left by the latest completed micro-batch."""
-    return SnapshotTable(spark, roster_path, initial).latest()
+def latest_roster(spark: SparkSession, checkpoint: str, initial: DataFrame,
+                  layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
+    """The ``initial`` roster with the changes of all micro-batches of a stream merged into it.
+
+    A key takes the values of the last batch that wrote it. This equals merging
+    batch after batch, and the changes are joined to the roster once.
+    """
+    folders = {f["roster_path"] for f in _recorded_folders(spark, checkpoint).values() if f["roster_path"]}
+    roster = initial.select(*layout.table_columns)
+    types = ", ".join(f"`{c}` string" for c in layout.text_columns) + ", written_at timestamp, batch_id long"
+    changes = [spark.read.schema(types).parquet(f"{f}/changes") for f in sorted(folders) if list_children(spark, f"{f}/changes")]
+    if not changes:
+        return roster
+    rows = changes[0]
+    for more in changes[1:]:
+        rows = rows.unionByName(more)
+    last = rows.where(full_key(layout)).groupBy(*layout.key).agg(
+        F.max_by(F.struct(*layout.non_key_columns), "batch_id").alias("_last"),
+        F.min("written_at").alias("create_time"), F.max("written_at").alias("update_time"))
+    inserted = rows.where(~full_key(layout)).withColumns({"create_time": F.col("written_at"), "update_time": F.col("written_at")})
+    return merge_upsert(roster, last.select("*", "_last.*").select(*layout.table_columns).unionByName(
+        inserted.select(*layout.table_columns)), layout=layout)
 
 
 def batch_ids(spark: SparkSession, out_root: str, name: str) -> list[int]:

@@ -90,18 +90,19 @@ def test_not_null_limit_counts_blank_as_null(spark):
     assert got == {"a": (-1, "rejected"), "b": (1, None)}
 
 
-def test_narrowed_and_full_target_paths_agree(spark):
+def test_one_plan_without_a_forced_broadcast(spark):
     target = [_roster_row(messagesequenceid=str(s), flight_id="F1", mm_leg_id="1", id_no=i, post="t")
               for s in range(1, 6) for i in "AB"]
     msgs = [("a", message(seq="2", crew=[crew_xml(Id_No="A", Post="n")]), 0),
             ("b", message(seq="9", crew=[crew_xml(Id_No="A", Post="n")]), 1)]
     feed = feed_df(spark, msgs)
     rows = last_write_wins(accepted_rows(tag_messages(feed, {})))
-    narrow = merge_upsert(_roster(spark, target), rows, NOW)
-    full = merge_upsert(_roster(spark, target), rows, NOW, broadcast_ids_limit=0)
-    assert Counter(map(tuple, narrow.collect())) == Counter(map(tuple, full.collect()))
-    plan = narrow._jdf.queryExecution().executedPlan().toString()
-    assert "LeftAnti" in plan and "LeftSemi" in plan
+    merged = merge_upsert(_roster(spark, target), rows, NOW)
+    posts = Counter((r.messagesequenceid, r.id_no, r.post) for r in merged.collect())
+    expected = Counter({(str(s), i, "t"): 1 for s in range(1, 6) for i in "AB"} | {("9", "A", "n"): 1, ("2", "A", "n"): 1})
+    del expected["2", "A", "t"]
+    assert posts == expected
+    assert "hint" not in merged._jdf.queryExecution().logical().toString().lower()
 
 
 def test_random_batches_match_row_by_row_model(spark):

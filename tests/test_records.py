@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feedkeeper.layout import CREW_LAYOUT as L
+from feedkeeper.operators.records import extract_header, parse_messages
 from feedkeeper.plans.stage import crew_rows, stage_deliveries
 from tests.helpers import crew_xml, feed_df, message
 
@@ -95,10 +96,26 @@ def test_plan_parses_once(spark):
     for df in (rows, st.where(F.col("status") == 1)):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_xml(") == 1
-        assert plan.count("split(") == 2
+        assert plan.count("split(") == 3
 
 
 def test_columns_are_the_stored_layout(spark):
     _, rows = _rows(spark, [("m1", message(crew=[crew_xml(Id_No="A")]), 0)])
     assert rows.columns == ["message_id", "crew_pos"] + L.text_columns
     assert len(L.text_columns) == 41
+
+
+def test_content_after_the_root_is_not_well_formed(spark):
+    payloads = {"<R><a>1</a></R>": True, "<R/>": True, "<R/> <!-- end --> <?p x?>\n": True, "<?xml version='1.0'?><R></R >": True,
+                "<Crew><CrewInfo/></Crew>": True, "<R></R>junk": False, "<R></R><R></R>": False, "<R></R></MsgBody>": False,
+                "<R/><x>": False, "<R>": False, "": False}
+    df = spark.createDataFrame([(p,) for p in payloads] + [(None,)], "payload string")
+    got = {r.payload: r.xml_ok for r in parse_messages(df).select("payload", "xml_ok").collect()}
+    assert got == payloads | {None: False}
+
+
+def test_element_names_match_exactly(spark):
+    xml = ("<R><SYSINFO><MessageSequenceID>9</MessageSequenceID></SYSINFO>"
+           "<SysInfo><MessageSequenceID>1</MessageSequenceID><messagesequenceid>7</messagesequenceid></SysInfo></R>")
+    row = extract_header(parse_messages(spark.createDataFrame([(xml,)], "payload string"))).first()
+    assert row.xml_ok and row.messagesequenceid == "1"

@@ -48,7 +48,7 @@ def test_latest_roster_and_revision_changes(spark):
     schema = ", ".join(f"{c} string" for c in L.text_columns) + ", create_time timestamp, update_time timestamp"
     roster = spark.createDataFrame(rows, schema)
     latest = sorted((r.flight_id, r.id_no, r.messagesequenceid) for r in load_jobs.latest_roster(roster).collect())
-    assert latest == [("F", "B", "10"), ("F", "C", "010"), ("F", "C", "10"), ("G", "A", "3")]
+    assert latest == [("F", "B", "10"), ("F", "C", "10"), ("G", "A", "3")]
     changes = sorted(tuple(r) for r in load_jobs.revision_changes(roster).select(
         "flight_id", "messagesequenceid", "id_no", "change").collect())
     assert ("F", "9", "A", "added") in changes and ("F", "9", "B", "added") in changes

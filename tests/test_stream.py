@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import os
+import sqlite3
 from collections import Counter
+from contextlib import closing
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from feedkeeper.layout import CREW_LAYOUT as L
 from feedkeeper.operators.atomic import ColumnLimit
 from feedkeeper.plans.load import load_batch
+from feedkeeper.sinks.database import database_upsert, table_ddl, upsert_statements
 from feedkeeper.sinks.store import SnapshotTable
 from feedkeeper.sources.messages import read_messages
 from feedkeeper.streaming.ingest import SinkSettings, ingest_stream, latest_roster
@@ -54,10 +59,10 @@ def _stream(spark, scratch, fail_at=None):
     batches = _messages()
     parts = _land(spark, f"{scratch}/landed", batches)
     landing = f"{scratch}/landing"
-    settings = SinkSettings(out_root=f"{scratch}/out", roster_path=f"{scratch}/out/roster")
+    settings = SinkSettings(out_root=f"{scratch}/out", roster_path=f"{scratch}/roster")
     state = {"failed": fail_at is None, "runs": 0}
 
-    def after(batch_id, _):
+    def after(batch_id):
         if not state["failed"] and batch_id == fail_at:
             state["failed"] = True
             raise RuntimeError("made-up failure between the outputs and the commit")
@@ -68,7 +73,7 @@ def _stream(spark, scratch, fail_at=None):
         spark.read.parquet(part).write.mode("append").parquet(landing)
         for _attempt in range(2):
             stream = read_messages(spark, landing, streaming=True, max_files_per_trigger=1)
-            q = ingest_stream(spark, stream, lambda: settings, _empty_roster(spark), LIMITS,
+            q = ingest_stream(spark, stream, lambda: settings, LIMITS,
                               f"{scratch}/checkpoint", trigger={"availableNow": True}, clock=clock,
                               after_batch=after)
             state["runs"] += 1
@@ -93,7 +98,7 @@ def _text(df):
 
 def test_stream_equals_batch_and_counts_each_delivery(spark, scratch):
     settings, batches, _ = _stream(spark, scratch)
-    final = latest_roster(spark, settings.roster_path)
+    final = latest_roster(spark, f"{scratch}/checkpoint", _empty_roster(spark))
     ref = _one_batch_load(spark, scratch, batches)
     assert _text(final) == _text(ref)
     assert final.where(F.col("create_time") > F.col("update_time")).count() == 0
@@ -108,9 +113,77 @@ def test_stream_equals_batch_and_counts_each_delivery(spark, scratch):
 def test_restart_after_failure_replays_the_batch_once(spark, scratch):
     settings, batches, state = _stream(spark, scratch, fail_at=1)
     assert state["runs"] == 4
-    final = latest_roster(spark, settings.roster_path)
+    final = latest_roster(spark, f"{scratch}/checkpoint", _empty_roster(spark))
     ref = _one_batch_load(spark, scratch, batches)
     assert _text(final) == _text(ref)
     counts = spark.read.parquet(f"{settings.out_root}/outcome_counts")
     assert counts.agg(F.sum("count")).first()[0] == sum(1 for b in batches for m in b if m[1])
     assert final.where(F.col("id_no").isNull()).count() == 3
+
+
+def test_changed_folders_keep_loaded_rows_and_replays_keep_their_folders(spark, scratch):
+    batches = _messages()
+    parts = _land(spark, f"{scratch}/landed", batches)
+    used, fail = [], [1]
+
+    def settings():
+        used.append(len(used))
+        return SinkSettings(f"{scratch}/out{len(used)}", f"{scratch}/roster{len(used)}")
+
+    def after(batch_id):
+        if batch_id in fail:
+            fail.remove(batch_id)
+            raise RuntimeError("made-up failure between the outputs and the commit")
+
+    for part in parts:
+        spark.read.parquet(part).write.mode("append").parquet(f"{scratch}/landing")
+        for _ in range(2):
+            query = ingest_stream(spark, read_messages(spark, f"{scratch}/landing", streaming=True), settings, LIMITS,
+                                  f"{scratch}/checkpoint", trigger={"availableNow": True}, after_batch=after)
+            try:
+                query.awaitTermination()
+                break
+            except Exception as e:
+                assert "made-up failure" in str(e)
+    final = latest_roster(spark, f"{scratch}/checkpoint", _empty_roster(spark))
+    assert _text(final) == _text(_one_batch_load(spark, scratch, batches))
+    assert not os.path.exists(f"{scratch}/out3") and os.path.exists(f"{scratch}/out4")
+
+
+def test_default_trigger_starts_on_an_empty_folder(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    settings = SinkSettings(f"{scratch}/out", f"{scratch}/roster")
+    query = ingest_stream(spark, read_messages(spark, f"{scratch}/landing", streaming=True), lambda: settings, LIMITS,
+                          f"{scratch}/checkpoint")
+    try:
+        feed_df(spark, _messages()[0]).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert latest_roster(spark, f"{scratch}/checkpoint", _empty_roster(spark)).count() == 2
+
+
+def test_database_sink_follows_the_settings(spark, scratch):
+    files = [f"{scratch}/first.sqlite", f"{scratch}/second.sqlite"]
+    for file in files:
+        with closing(sqlite3.connect(file)) as conn:
+            conn.execute(table_ddl("roster", {}))
+            conn.commit()
+    current = [files[0]]
+
+    def settings():
+        connect = functools.partial(sqlite3.connect, current[0], timeout=60)
+        return SinkSettings(f"{scratch}/out", database=lambda tagged, now: database_upsert(
+            tagged, connect, upsert_statements("roster"), now.strftime("%Y-%m-%d %H:%M:%S"), (sqlite3.IntegrityError,)))
+
+    for part in _land(spark, f"{scratch}/landed", _messages()):
+        spark.read.parquet(part).write.mode("append").parquet(f"{scratch}/landing")
+        ingest_stream(spark, read_messages(spark, f"{scratch}/landing", streaming=True), settings, {},
+                      f"{scratch}/checkpoint", trigger={"availableNow": True},
+                      after_batch=lambda batch_id: current.__setitem__(0, files[1])).awaitTermination()
+    rows = []
+    for file in files:
+        with closing(sqlite3.connect(file)) as conn:
+            rows.append(sorted(conn.execute("SELECT id_no, post FROM roster").fetchall(), key=str))
+    assert rows == [[("A", "p"), (None, "nokey")], [("A", "q"), ("B", "toolong"), (None, "nokey"), (None, "nokey")]]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/out/dead_letters").collect()] == ["envelope"]
