@@ -97,7 +97,7 @@ def train(labelled: DataFrame, per_language: int = 1000, id_col: str = "doc_id",
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(lang, features(text).astype(np.float16).tobytes())
+            pairs = [(lang, _packed(features(text)))
                      for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                      if _LETTER.search(text)]
             langs, data = zip(*pairs) if pairs else ((), ())
@@ -106,9 +106,10 @@ def train(labelled: DataFrame, per_language: int = 1000, id_col: str = "doc_id",
     sample = sorted(map(tuple, rows.where(wanted).select("text", "lang").mapInArrow(
         vectors, "lang string, x binary").collect()))
     langs = np.array([lang for lang, _ in sample])
-    x = np.empty((len(sample), 1 << _BITS), np.float32)
+    x = np.zeros((len(sample), 1 << _BITS), np.float32)
     for i, (_, vector) in enumerate(sample):
-        x[i] = np.frombuffer(vector, np.float16)
+        places, values = np.frombuffer(vector, np.uint16).reshape(2, -1)
+        x[i, places] = values.view(np.float16)
     del sample
     families: dict[str, list[str]] = {}
     for lang in sorted(set(langs.tolist())):
@@ -116,18 +117,26 @@ def train(labelled: DataFrame, per_language: int = 1000, id_col: str = "doc_id",
     family = np.array([_FAMILY.get(lang, lang) for lang in langs.tolist()])
     return LanguageModel(
         families,
-        {f: _machine(x, family == f) for f in families if len(families) > 1},
-        {(a, b): _machine(x[(langs == a) | (langs == b)], langs[(langs == a) | (langs == b)] == a)
+        {f: _machine(x, family == f, family != f) for f in families if len(families) > 1},
+        {(a, b): _machine(x, langs == a, langs == b)
          for known in families.values() for a, b in combinations(known, 2)})
 
 
-def _machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, steps: int = 120) -> np.ndarray:
+def _packed(vector: np.ndarray) -> bytes:
+    """The places and values that aren't 0, as 16-bit numbers: all that the driver gets of a text."""
+    places = np.flatnonzero(vector)
+    return places.astype(np.uint16).tobytes() + vector[places].astype(np.float16).tobytes()
+
+
+def _machine(x: np.ndarray, positive: np.ndarray, negative: np.ndarray, penalty: float = 1e-4,
+             steps: int = 120) -> np.ndarray:
     """A linear support vector machine (squared hinge loss), by accelerated gradient steps.
 
-    Both classes weigh the same, whatever their sizes. The last weight is the bias.
+    Both classes weigh the same, whatever their sizes; rows of neither weigh
+    nothing. The last weight is the bias.
     """
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
-    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
+    share = (positive * 0.5 / max(positive.sum(), 1) + negative * 0.5 / max(negative.sum(), 1)).astype(np.float32)
     w = before = np.zeros(x.shape[1] + 1, np.float32)
     for step in range(steps):
         v = w + step / (step + 3) * (w - before)

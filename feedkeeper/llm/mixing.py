@@ -117,11 +117,11 @@ def mix_sources(documents: DataFrame, quotas: Mapping[str | None, float], most:
 
 def _select(rows: DataFrame, sizes: Mapping, rates: Mapping) -> DataFrame:
     """Take whole rounds of each pattern, and the rest of its words from the first documents in seeded order."""
-    plan = []
+    words = []
     for pattern, size in sizes.items():
-        words = round(rates[pattern] * size)
-        plan.append((list(pattern), words // size if size else 0, words % size if size else 0))
-    plan = rows.sparkSession.createDataFrame(plan, "_pattern array<string>, _rounds long, _rest long")
+        taken = round(rates[pattern] * size)
+        words.append((list(pattern), taken // size if size else 0, taken % size if size else 0))
+    plan = rows.sparkSession.createDataFrame(words, "_pattern array<string>, _rounds long, _rest long")
     # Running sums over slots find the slot in which the rest ends; only its documents are then put in order.
     slots = rows.groupBy("_pattern", "_slot").agg(F.sum("_size").alias("_words"))
     edge = _with_sum_before(slots, "_slot").join(plan, "_pattern").where(
@@ -134,7 +134,12 @@ def _select(rows: DataFrame, sizes: Mapping, rates: Mapping) -> DataFrame:
     taken = ("_rounds * _size + CASE WHEN _draw < _last THEN _size "
              "WHEN _draw = _last THEN cast(round(_size * _part) AS long) ELSE 0L END")
     own = [c for c in rows.columns if c not in ("taken", "_pattern", "_size", "_draw", "_slot")]
-    return rows.join(plan.join(last, "_pattern", "left"), "_pattern").select(*own, F.expr(taken).alias("taken"))
+    # One row per pattern, as the driver has held already: texts beside the rows needn't move.
+    ends = {tuple(p): (end, part) for p, end, part in last.collect()}
+    cuts = rows.sparkSession.createDataFrame(
+        [(p, rounds, *ends.get(tuple(p), (None, None))) for p, rounds, _ in words],
+        "_pattern array<string>, _rounds long, _last long, _part double")
+    return rows.join(F.broadcast(cuts), "_pattern").select(*own, F.expr(taken).alias("taken"))
 
 
 def _with_sum_before(rows: DataFrame, order: str) -> DataFrame:
