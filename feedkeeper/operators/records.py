@@ -17,6 +17,8 @@ from feedkeeper.functions import sql
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 
 CORRUPT = "_corrupt_record"
+#: Stands for a "<" that is text while a payload is parsed: a character that Unicode keeps free for internal use.
+_TEXT_LESS = "\uFDD0"
 
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -58,6 +60,18 @@ def _exact_names(payload: str, layout: FeedLayout) -> str:
     return f"regexp_replace({payload}, {sql.string(other)}, '$1_$2')"
 
 
+def _marked_text(payload: str) -> str:
+    """SQL: the payload with every ``<`` that is text, escaped or in a CDATA section, replaced by a stand-in.
+
+    ``from_xml`` gives a field with child elements as markup, which couldn't be
+    told from such text afterwards.
+    """
+    in_cdata = r"(<!\[CDATA\[|\G(?!^))((?:(?!\]\]>)[^<])*+)<"
+    escaped = "&(?:lt|#0*60|#x0*3[cC]);"
+    return (f"regexp_replace(regexp_replace({payload}, {sql.string(in_cdata)}, '$1$2{_TEXT_LESS}'), "
+            f"{sql.string(escaped)}, '{_TEXT_LESS}')")
+
+
 def _ends_with_root(payload: str) -> str:
     """SQL: nothing but white space, comments and processing instructions follows the root element.
 
@@ -77,7 +91,7 @@ def parse_messages(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "
     The parse is emitted through a one-element generator so that later filters
     and projections reference its output instead of copying the ``from_xml`` call.
     """
-    parsed = F.from_xml(F.expr(_exact_names(sql.ident(col), layout)), payload_schema(layout), XML_OPTIONS)
+    parsed = F.from_xml(F.expr(_exact_names(_marked_text(sql.ident(col)), layout)), payload_schema(layout), XML_OPTIONS)
     whole = F.expr(_ends_with_root(sql.ident(col)))
     out = df.select("*", F.inline(F.array(F.struct(parsed.alias("parsed"), whole.alias("_whole")))))
     # Only generator output is referenced, so no filter on xml_ok is pushed
@@ -87,12 +101,14 @@ def parse_messages(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "
 
 
 def _joined_text(elements: str) -> str:
-    """SQL: concatenated text of repeated elements; '' when there is none."""
-    return f"coalesce(array_join(flatten(array_compact({elements})), ''), '')"
+    """SQL: concatenated text of an array of elements, that of their child elements included; '' when there is none."""
+    tag = """<(?:[^>"]|"[^"]*")*+>"""
+    return (f"coalesce(translate(regexp_replace(array_join({elements}, ''), {sql.string(tag)}, ''), "
+            f"'{_TEXT_LESS}', '<'), '')")
 
 
 def _block_fields(layout_block: str, fields) -> list[str]:
-    return [f"{_joined_text(sql.path('parsed', layout_block, f))} AS {sql.ident(f.lower())}" for f in fields]
+    return [f"{_joined_text(f"flatten(array_compact({sql.path('parsed', layout_block, f)}))")} AS {sql.ident(f.lower())}" for f in fields]
 
 
 def extract_header(df: DataFrame, layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
@@ -118,7 +134,7 @@ def extract_crew(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, out: str = "cr
     """
     entries = f"flatten(array_compact({sql.path('parsed', layout.item_block, layout.item_element)}))"
     fields = ", ".join(
-        f"coalesce(array_join(e.{sql.ident(f)}, ''), '') AS {sql.ident(f.lower())}" for f in layout.item_fields
+        f"{_joined_text(f'e.{sql.ident(f)}')} AS {sql.ident(f.lower())}" for f in layout.item_fields
     )
     empty = f"CAST(array() AS {_crew_type(layout).simpleString()})"
     expr = f"coalesce(transform({entries}, (e, i) -> struct(i AS crew_pos, {fields})), {empty})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feedkeeper.layout import CREW_LAYOUT as L
-from feedkeeper.operators.records import extract_header, parse_messages
+from feedkeeper.operators.records import extract_crew, extract_header, parse_messages
 from feedkeeper.plans.stage import crew_rows, stage_deliveries
 from tests.helpers import crew_xml, feed_df, message
 
@@ -119,3 +119,16 @@ def test_element_names_match_exactly(spark):
            "<SysInfo><MessageSequenceID>1</MessageSequenceID><messagesequenceid>7</messagesequenceid></SysInfo></R>")
     row = extract_header(parse_messages(spark.createDataFrame([(xml,)], "payload string"))).first()
     assert row.xml_ok and row.messagesequenceid == "1"
+
+
+def test_fields_with_child_elements_give_their_text(spark):
+    fields = {"a<b x='1>2'>c<i>d</i></b>e<br/>f": "acdef", "1 &lt;b&gt; 2 &#60;i> <u>3</u>": "1 <b> 2 <i> 3",
+              "<![CDATA[<p>x</p> < ]]><b>y</b>": "<p>x</p> < y", "A&amp;lt;B": "A&lt;B"}
+    payloads = [(f"<R><SysInfo><MessageSequenceID>{f}</MessageSequenceID></SysInfo>"
+                 f"<CrewInfo><PolitInfo><Id_No>{f}</Id_No></PolitInfo></CrewInfo></R>", text) for f, text in fields.items()]
+    df = extract_crew(extract_header(parse_messages(spark.createDataFrame(payloads, "payload string, text string"))))
+    got = df.select("text", "messagesequenceid", "crew.id_no", "xml_ok").collect()
+    assert len(got) == len(fields)
+    assert all(r.xml_ok and r.messagesequenceid == r.text and r.id_no == [r.text] for r in got)
+    cut = "<R><SysInfo><MessageSequenceID>a<b>c</MessageSequenceID></SysInfo></R>"
+    assert not parse_messages(spark.createDataFrame([(cut,)], "payload string")).first().xml_ok
