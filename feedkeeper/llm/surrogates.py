@@ -96,6 +96,13 @@ def _surrogate(key: str) -> str:
                 f"WHEN c BETWEEN 'a' AND 'z' THEN chr(97 + {number('i * 3')} % 26) "
                 f"WHEN c BETWEEN 'A' AND 'Z' THEN chr(65 + {number('i * 3')} % 26) ELSE c END), '')")
 
+    def secret(prefix: str) -> str:
+        """Redraw the value, other letters as ASCII ones. A value of signs alone becomes hex digits; late turns add some."""
+        start = f"regexp_extract(entity, {sql.string(prefix)}, 0)"
+        value = f"regexp_replace(substr(entity, length({start}) + 1), '[^\\\\x00-\\\\x7F]', 'x')"
+        return (f"concat({start}, if({value} RLIKE '[0-9A-Za-z]', concat({redrawn(value)}, "
+                f"substr({draw}, 1, greatest(turn - 4, 0))), substr({draw}, 1, 8 + turn)))")
+
     def after(prefix: str) -> str:
         """Keep what the pattern finds at the start."""
         start = f"regexp_extract(entity, {sql.string(prefix)}, 0)"
@@ -118,7 +125,7 @@ def _surrogate(key: str) -> str:
         WHEN {fits('ip')} THEN concat_ws('.', 240 + {number('0')} % 15, {number('8')} % 256, {number('16')} % 256,
             {number('24')} % 256)
         WHEN {fits('phone')} THEN {after(r'^(?:[+][0-9]{1,3}(?=[ (.-]))?')}
-        WHEN {fits('secret')} THEN {after(r'''^[A-Za-z_]+[ \t]*[=:][ \t]*["']?''')}
+        WHEN {fits('secret')} THEN {secret(r'''^[A-Za-z_]+[ \t]*[=:][ \t]*["']?''')}
         WHEN {fits('name')} AND entity RLIKE '[\\\\u0400-\\\\u04FF]$' THEN {syllables(_CYRILLIC, 'ова', 'ов')}
         WHEN {fits('name')} THEN {syllables(_LATIN, 'a', 'o')}
         ELSE {after('^[0-9]')} END"""

@@ -232,6 +232,15 @@ def test_surrogates_stay_distinct(spark):
     assert not {r.surrogate for r in got} & {r.entity for r in got}
 
 
+def test_secrets_without_ascii_letters_get_surrogates(spark):
+    # Made-up secrets; the last ten leave no free value of their own format.
+    entities = ["password: ********", "Password: ********", "password=секретик", *(f"pwd=*****{i}" for i in range(10))]
+    got = dict(map(tuple, surrogates.surrogates(spark.createDataFrame([(e,) for e in entities], "entity string"), "key").collect()))
+    assert len(set(got.values())) == len(entities) and not set(got.values()) & set(entities)
+    assert re.fullmatch(r"password: [0-9a-f]{8,}", got["password: ********"])
+    assert re.fullmatch(r"password=[a-z]{8}", got["password=секретик"])
+
+
 def test_url_rules(spark):
     urls = {"http://a.example.com/en/1": ("example.com/en/", "block"), "http://WWW.example.com/en/1?x": ("www.example.com/en/", "allow"),
             "http://x.net/es/1#y": ("net/es/", "block"), "http://other.com": (None, None), "http://other.com/": ("com/", "allow"),
