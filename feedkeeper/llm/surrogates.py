@@ -17,6 +17,13 @@ from feedkeeper.sinks.store import written
 
 _TITLE = r"(?:Mrs?|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Signora?|г-н|г-жа|господин|госпожа)"
 _WORD = r"\p{Lu}[\p{L}\p{M}'’-]+"
+#: Any run of blanks, or up to 2 characters of white space with line ends.
+_GAP = r"(?:[ \t]*+|\s{0,2})"
+#: All before a secret's value: a keyword that may have a suffix and be quoted, and a sign. The suffix
+#: has a limit, so that a long chain of keywords isn't read again from each of them.
+_SECRET = (r"""(?<![A-Za-z])(?i:password|passwd|pwd|secret|token|api[_-]?key)(?:[_-][A-Za-z0-9_-]{0,64}+)?+["']?"""
+           rf"""{_GAP}[=:]{_GAP}["']?""")
+_VALUE = r"""[^\s"',;]{6,}"""
 #: What each kind of entity looks like; where two fit, the earlier kind is taken.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -25,14 +32,14 @@ KINDS = {
              r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
-    "secret": r"""(?<![A-Za-z])(?i:password|passwd|pwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}["']?[^\s"',;]{6,}""",
+    "secret": _SECRET + _VALUE,
     "name": rf"(?<!\p{{L}}){_TITLE}\.? {_WORD}(?: {_WORD})?",
 }
 #: Any entity. What its first character can be is looked at first: most characters start none.
 ANY = "|".join((f"(?:{KINDS['email']})", "(?=[0-9(+])(?:" + "|".join(KINDS[k] for k in ("ip", "phone", "ssn", "card")) + ")",
                 f"(?=[PTSApsta])(?:{KINDS['secret']})", f"(?=[MHFSг])(?:{KINDS['name']})"))
 #: Found in every text that holds an entity, and much faster to look for.
-HINT = r"""@[A-Za-z0-9]|[0-9](?:[0-9]|[ ().-]{1,2}[0-9]){3}|[=:]\s{0,2}["']?[^\s"',;]{6}|(?=[MHFSг])""" + _TITLE + r"\.? \p{Lu}"
+HINT = r"""@[A-Za-z0-9]|[0-9](?:[0-9]|[ ().-]{1,2}[0-9]){3}|[=:]""" + _GAP + r"""["']?[^\s"',;]{6}|(?=[MHFSг])""" + _TITLE + r"\.? \p{Lu}"
 _FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|г-жа|госпожа)\b"
 _LATIN = "ba den fi gar ho jel ka lin mo ner pa ros sa til vo wen".split()
 _CYRILLIC = "ба ден фи гар хо жел ка лин мо нер па рос са тил во вен".split()
@@ -125,7 +132,7 @@ def _surrogate(key: str) -> str:
         WHEN {fits('ip')} THEN concat_ws('.', 240 + {number('0')} % 15, {number('8')} % 256, {number('16')} % 256,
             {number('24')} % 256)
         WHEN {fits('phone')} THEN {after(r'^(?:[+][0-9]{1,3}(?=[ (.-]))?')}
-        WHEN {fits('secret')} THEN {secret(r'''^[A-Za-z_]+[ \t]*[=:][ \t]*["']?''')}
+        WHEN {fits('secret')} THEN {secret(f'^{_SECRET}(?={_VALUE})')}
         WHEN {fits('name')} AND entity RLIKE '[\\\\u0400-\\\\u04FF]$' THEN {syllables(_CYRILLIC, 'ова', 'ов')}
         WHEN {fits('name')} THEN {syllables(_LATIN, 'a', 'o')}
         ELSE {after('^[0-9]')} END"""

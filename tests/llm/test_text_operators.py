@@ -241,6 +241,15 @@ def test_secrets_without_ascii_letters_get_surrogates(spark):
     assert re.fullmatch(r"password=[a-z]{8}", got["password=секретик"])
 
 
+def test_secrets_in_settings_and_json(spark):
+    # Made-up secrets.
+    texts = ["password     =     hunter2222", '{"password": "hunter2222"}', "secret_key=hunter2222", "api-key: hunter2222",
+             "'client-secret-v2' : 'hunter2222'", "token:\n hunter2222", "DB_PASSWORD=hunter2222"]
+    out = surrogates.replace_personal_data(_table(spark, list(enumerate(texts))), "key")
+    for i, text in ((r.doc_id, r.text) for r in out.collect()):
+        assert re.fullmatch(re.escape(texts[i]).replace("hunter2222", r"[a-z]{6}\d{4}"), text) and text != texts[i]
+
+
 def test_url_rules(spark):
     urls = {"http://a.example.com/en/1": ("example.com/en/", "block"), "http://WWW.example.com/en/1?x": ("www.example.com/en/", "allow"),
             "http://x.net/es/1#y": ("net/es/", "block"), "http://other.com": (None, None), "http://other.com/": ("com/", "allow"),
