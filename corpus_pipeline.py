@@ -7,7 +7,7 @@ they are given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.llm import decontaminate, jobs, language, mixing, simhash, surrogates
@@ -22,25 +22,19 @@ def keep_identified(spark: SparkSession, documents: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
-
-    Of rows that repeat this id, the first by text stays. Rows without an id are dropped.
-    """
-    groups = simhash.near_duplicates(documents, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi")
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return kept.select(F.struct("*").alias("document"), row.alias("row")).where("row = 1").select("document.*")
+    """Keep one document of each group of near duplicates: the one with the smallest id, if any has one."""
+    return simhash.first_of_near_duplicates(documents, shingle_words=3, max_bits=3)
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold 10 consecutive words of a benchmark item.
 
-    Rows that share an id, or have none, go together.
+    Documents are told apart by their text, as ids can be missing or repeated.
     """
-    leaks = decontaminate.find_leaks(documents, read_table(spark, tables_dir, "benchmark"))
-    found = leaks.where("n_hit > 0").select(F.col("doc_id").alias("leaking")).distinct()
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["leaking"]), "left_anti")
+    digest = F.md5(F.col("text").cast("binary"))
+    leaks = decontaminate.find_leaks(documents.select(digest.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    found = leaks.where("n_hit > 0").select(F.col("doc_id").alias("leaking"))
+    return documents.join(found, digest == found["leaking"], "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

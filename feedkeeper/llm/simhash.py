@@ -39,20 +39,42 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     NULL id are grouped too but never name a group; a group of such rows alone
     has a NULL component. Other columns are ignored.
     """
+    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return _grouped(rows, shingle_words, max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def first_of_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS,
+                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row, with all its columns, of each group that ``near_duplicates`` finds.
+
+    It is the row with the smallest id; rows without an id come last. Among
+    rows that share the id, or have none, a digest of the text decides.
+    """
+    digest = F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest"))
+    first = _grouped(documents.select(place.alias("doc_id"), F.col(text_col).alias("text")), shingle_words, max_bits).select(
+        F.col("component_id.id").alias("_id"), F.col("component_id.digest").alias("_first")).distinct()
+    rows = documents.withColumn("_digest", digest)
+    kept = rows.join(first, rows[id_col].eqNullSafe(first["_id"]) & (rows["_digest"] == first["_first"]), "left_semi")
+    return kept.dropDuplicates([id_col, "_digest"]).drop("_digest")
+
+
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(doc_id, bits, component_id)`` for each row of ``(doc_id, text)``; ids of any ordered type."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
-    prints = written(fingerprints(documents, shingle_words, id_col, text_col), "fingerprints")
+    prints = written(fingerprints(documents, shingle_words), "fingerprints")
     groups = written(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "fingerprint_groups")
     near = connected_components(near_fingerprints(groups.select("bits"), max_bits))
     members = groups.join(near.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", "least", F.coalesce("component", "bits").alias("component"))
     named = members.groupBy("component").agg(F.min("least").alias("component_id"))
     return prints.join(members.join(named, "component").select("bits", "component_id"), "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", "bits", "component_id")
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``(doc_id, bits)``: a bit is set if more than half of the text's shingle hashes set it.
 
     A-Z is lower-cased; words lie between ASCII white space; a shorter text is
@@ -64,8 +86,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3, id_col: str = "do
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.array(bits, np.uint64).view(np.int64))], ["doc_id", "bits"])
 
-    return documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary")).mapInArrow(
-        run, "doc_id long, bits long")
+    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(
+        run, f"doc_id {dict(documents.dtypes)['doc_id']}, bits long")
 
 
 def _fingerprint(text: bytes, n: int) -> int:

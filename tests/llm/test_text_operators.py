@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from feedkeeper.llm import archive, decontaminate, language, mixing, repeats, simhash, spot_signatures, surrogates
 from feedkeeper.llm import token_counts, url_rules
 from feedkeeper.llm.components import connected_components
@@ -117,6 +118,23 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(_empty(spark)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    texts = [f"{w} " * 3 + " ".join(random.Random(w).choices(WORDS, k=30)) for w in "abcdefg"]
+    a, b, c, d, e, f, g = texts
+    rows = [(1, a), (2, b), (2, a), (2, c), (None, d), (None, d), (None, e), (None, b), (3, f), (4, f.upper()), (5, g), (5, g)]
+    out = corpus_pipeline.keep_one_of_near_duplicates(spark, _table(spark, rows), "")
+    assert out.columns == _table(spark, rows).columns
+    assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == sorted([(1, a), (2, b), (2, c), (0, d), (0, e), (3, f), (5, g)])
+
+
+def test_a_leak_takes_no_other_document_along(spark, scratch):
+    leak = " ".join(WORDS)
+    spark.createDataFrame([("x", leak)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, leak), (None, "amber"), (1, f"so {leak}"), (1, "river"), (2, None)]
+    out = corpus_pipeline.drop_contaminated(spark, _table(spark, rows), scratch)
+    assert {r.text for r in out.collect()} == {"amber", "river", None}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
