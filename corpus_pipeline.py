@@ -17,7 +17,10 @@ from feedkeeper.sinks.store import written
 
 def keep_identified(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language: those whose text is NULL or has no letter."""
-    found = language.predictor(spark, language.train(documents))(F.col("text"))
+    model = language.train(documents)
+    if not model.families:  # no row has a label to learn from
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predictor(spark, model)(F.col("text"))
     return documents.where(found["lang_pred"] != language.UNDETERMINED)
 
 

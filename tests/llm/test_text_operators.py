@@ -173,6 +173,12 @@ def test_languages_and_odd_texts(spark, tables):
     assert language.identify(odd, none).select("lang_pred").distinct().first()[0] == "und"
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "the river", None), (2, "река", None), (3, None, None), (4, "12 3.4 !", None), (None, "", None)]
+    table = _table(spark, rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_identified(spark, table, "").collect()} == {1, 2}
+
+
 def test_flow_repeats_as_little_as_possible():
     assert mixing.route({(0,): 100, (0, 1): 50, (1,): 10}, [120, 80]) == {(0,): 100, (0, 1): 90, (1,): 10}
     assert mixing.route({(0,): 10}, [100]) == {(0,): 30}
