@@ -83,14 +83,16 @@ def train(labelled: DataFrame, per_language: int = 1000, id_col: str = "doc_id",
           lang_col: str = "lang") -> LanguageModel:
     """Fit the machines on about ``per_language`` documents of each language.
 
-    The documents are chosen by a hash of their id, so the same table gives the
-    same model. Rows without a language or a letter are not learned from. A
-    table without usable rows gives a model that answers ``und``.
+    The documents are chosen by a hash of their id and text, so the same table
+    gives the same model, and missing or repeated ids don't matter. Rows that
+    repeat both count once. Rows without a language or a letter are not learned
+    from. A table without usable rows gives a model that answers ``und``.
     """
     rows = labelled.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
-    share = F.expr("(xxhash64(id) & 1048575) / 1048576D")
+    draw = F.xxhash64("id", "text")
+    sizes = {lang: n for lang, n in rows.select("lang", draw).distinct().groupBy("lang").count().collect()}
+    share = draw.bitwiseAND(F.lit(1048575)) / F.lit(1048576.0)
     wanted = F.lit(False)
     for lang, n in sizes.items():
         wanted = wanted | ((F.col("lang") == lang) & (share < per_language / n))
@@ -103,7 +105,7 @@ def train(labelled: DataFrame, per_language: int = 1000, id_col: str = "doc_id",
             langs, data = zip(*pairs) if pairs else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(data, pa.binary())], ["lang", "x"])
 
-    sample = sorted(map(tuple, rows.where(wanted).select("text", "lang").mapInArrow(
+    sample = sorted(map(tuple, rows.where(wanted).distinct().select("text", "lang").mapInArrow(
         vectors, "lang string, x binary").collect()))
     langs = np.array([lang for lang, _ in sample])
     x = np.zeros((len(sample), 1 << _BITS), np.float32)

@@ -173,6 +173,15 @@ def test_languages_and_odd_texts(spark, tables):
     assert language.identify(odd, none).select("lang_pred").distinct().first()[0] == "und"
 
 
+def test_language_sample_is_bounded_for_any_ids(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(language, "_machine", lambda x, *_: sizes.append(len(x)))
+    rows = [(None, f"river {i}", "en") for i in range(2000)] + [(7, f"fluss {i}", "de") for i in range(2000)]
+    rows += [(8, "stone", "en")] * 2000 + [(9, "een", "nl")] * 50
+    language.train(_table(spark, rows, "doc_id long, text string, lang string"), per_language=100)
+    assert sizes and all(120 < n < 280 for n in sizes)
+
+
 def test_documents_stay_where_no_language_is_known(spark):
     rows = [(1, "the river", None), (2, "река", None), (3, None, None), (4, "12 3.4 !", None), (None, "", None)]
     table = _table(spark, rows, "doc_id long, text string, lang string")
