@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.llm import (
     archive,
+    bpe,
     decontaminate,
     language,
     mixing,
@@ -61,6 +62,15 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word-level BPE tokens of each document, and digests of them and of the text that they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = bpe.decode_ids(bpe.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def archive_web_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages as WARC records and list the records read back."""
     pages = read_table(spark, tables_dir, "pages")
