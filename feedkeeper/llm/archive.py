@@ -30,35 +30,38 @@ ARCHIVE_BYTES = 24_000_000
 _SEPARATOR = struct.pack("<II", EMPTY_FRAME, 0).decode("ascii")
 
 
-def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+def plan_records(pages: DataFrame, archives: int, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                  revisit_bytes: int = 1000) -> DataFrame:
-    """Decide for each page whether its record holds the payload or refers to an equal one.
+    """Deal pages to ``archives`` partitions; decide for each whether its record holds the payload or refers to an equal one.
 
     Of equal payloads of ``revisit_bytes`` or more, the largest id keeps the
-    payload (``response``); the others are ``revisit`` records. NULL html is an
-    empty payload. Rows that repeat the largest id are all responses.
+    payload (``response``); the others, those without an id included, are
+    ``revisit`` records. NULL html is an empty payload. Rows that repeat the
+    largest id are all responses, and so are equal payloads none of which has an id.
+
+    Only ids and digests are looked up in other rows. Payloads move once, by id
+    and digest, so copies of one payload don't meet in one archive.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"))
-    rows = rows.select("*", F.sha1("payload").alias("digest"), F.length("payload").cast("long").alias("n_bytes"))
-    latest = rows.where(F.col("n_bytes") >= revisit_bytes).groupBy("digest").agg(
-        F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisit = "first_id IS NOT NULL AND page_id IS DISTINCT FROM first_id"
-    return rows.join(latest, "digest", "left").selectExpr(
-        "page_id", "url", f"IF({revisit}, NULL, payload) AS payload", "digest", "n_bytes",
-        f"IF({revisit}, first_id, NULL) AS refers_to")
-
-
-def write_archives(records: DataFrame, path: str, archived_at: datetime, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write planned records to archives of about ``archive_bytes`` of payload each, in the new folder ``path``."""
-    size = records.agg(F.sum(F.col("n_bytes") + 600)).first()[0] or 0
+    rows = rows.select("*", F.sha1("payload").alias("digest"), F.length("payload").cast("long").alias("n_bytes")).select(
+        "*", F.concat_ws("|", F.col("page_id").cast("string"), "digest").alias("row_key"))
+    large = rows.where(F.col("n_bytes") >= revisit_bytes).select("page_id", "digest", "row_key")
+    latest = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = large.distinct().join(latest, "digest").where("page_id IS DISTINCT FROM refers_to").select("row_key", "refers_to")
+    return rows.repartition(archives, "row_key").join(revisits.hint("shuffle_hash"), "row_key", "left").selectExpr(
+        "page_id", "url", "IF(refers_to IS NOT NULL, NULL, payload) AS payload", "digest", "n_bytes", "refers_to")
+
+
+def write_archives(records: DataFrame, path: str, archived_at: datetime) -> None:
+    """Write each partition of planned records to an archive of its own in the new folder ``path``."""
     stamp = archived_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frames in _compressed(_record(row, stamp) for batch in batches for row in _rows(batch)):
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
-    records.repartition(size // archive_bytes + 1).mapInArrow(run, "frame binary").selectExpr(
+    records.mapInArrow(run, "frame binary").selectExpr(
         "cast(frame AS string) AS value").write.option("lineSep", _SEPARATOR).text(path)
 
 
@@ -74,7 +77,7 @@ def _record(row: dict, stamp: str) -> bytes:
             ).encode() + (row["payload"] or b"")
     fields = {
         "WARC-Type": kind,
-        "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
+        "WARC-Record-ID": "<urn:page>" if row["page_id"] is None else f"<urn:page:{row['page_id']}>",
         "WARC-Date": stamp,
         "WARC-Target-URI": "%20".join((row["url"] or "").split()),
         "WARC-Payload-Digest": f"sha1:{row['digest']}",
@@ -164,14 +167,15 @@ def _parsed(record: bytes) -> dict:
     kind = fields["WARC-Type"]
 
     def page(name: str) -> str | None:
-        return fields[name][len("<urn:page:"):-1] if name in fields else None
+        return fields[name][len("<urn:page:"):-1] if fields.get(name, "<urn:page>") != "<urn:page>" else None
 
     return {"page_id": page("WARC-Record-ID"), "record_type": kind, "url": fields.get("WARC-Target-URI"),
             "refers_to": page("WARC-Refers-To"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
             "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]), "payload": None if kind == "revisit" else payload}
 
 
-def archive_pages(pages: DataFrame, path: str, archived_at: datetime) -> DataFrame:
-    """Archive a table of pages in the new folder ``path`` and return what the archives hold."""
-    write_archives(plan_records(pages), path, archived_at)
+def archive_pages(pages: DataFrame, path: str, archived_at: datetime, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+    """Archive a table of pages in the new folder ``path``, about ``archive_bytes`` of html each; return what the archives hold."""
+    size = pages.agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 600)).first()[0] or 0
+    write_archives(plan_records(pages, size // archive_bytes + 1), path, archived_at)
     return read_archives(pages.sparkSession, path)

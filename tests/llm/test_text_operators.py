@@ -226,6 +226,18 @@ def test_archives_round_trip(spark, scratch):
     assert archive.archive_pages(pages.limit(0), f"{scratch}/none", datetime.now(UTC)).count() == 0
 
 
+def test_pages_without_an_id_come_back_without_one(spark, scratch):
+    page = "<html>" + "long page " * 200
+    pages = spark.createDataFrame([(None, "a", page), (5, "b", page), (5, "c", page), (4, "d", page), (None, "e", None)],
+                                  "page_id long, url string, html string")
+    got = archive.archive_pages(pages, f"{scratch}/warc", datetime.now(UTC), archive_bytes=2000).collect()
+    assert {(r.url, r.page_id, r.record_type, r.refers_to) for r in got} == {
+        ("a", None, "revisit", "5"), ("b", "5", "response", None), ("c", "5", "response", None), ("d", "4", "revisit", "5"),
+        ("e", None, "response", None)}
+    nameless = pages.where("page_id IS NULL")
+    assert {r.record_type for r in archive.archive_pages(nameless, f"{scratch}/nameless", datetime.now(UTC)).collect()} == {"response"}
+
+
 def test_signatures(spark):
     rows = _texts(9)
     classes, pairs = spot_signatures.near_pairs(_table(spark, rows), 0.3)
