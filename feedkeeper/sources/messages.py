@@ -7,11 +7,14 @@ and the raw bytes. The same reader code serves a batch backfill and a stream.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkeeper.sinks.store import list_children
+from feedkeeper.sources.landed import FILE, file_problems
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -35,17 +38,21 @@ def _same_fields(actual: T.StructType, declared: T.StructType) -> bool:
 
 def check_schema(spark: SparkSession, path: str, fmt: str = "parquet",
                  schema: T.StructType = MESSAGE_SCHEMA) -> None:
-    """Refuse landed files whose columns or types differ from ``schema``.
+    """Refuse landed files if the columns or types of any of them differ from ``schema``; no data is read.
 
-    Footers of every file are read (``mergeSchema``), which Spark runs as a
-    distributed job when there are many files; no data pages are read.
+    To leave out such files and read the others, see
+    :func:`feedkeeper.sources.landed.open_landed_files`.
     """
-    actual = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+    actual = spark.read.format(fmt).load(path).schema
     if not _same_fields(actual, schema):
         raise SchemaMismatch(
             f"landed files at {path} have schema {actual.simpleString()}, "
             f"expected {schema.simpleString()}"
         )
+    files = [unquote(file) for file in spark.read.format(fmt).schema(schema).load(path).inputFiles()]
+    for file, problem in (file_problems(spark, files, schema, fmt) if len(files) > 1 else {}).items():
+        if problem:
+            raise SchemaMismatch(f"landed file {file}: column {problem[1]}, {problem[0]}")
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
@@ -79,7 +86,7 @@ def read_message_files(spark: SparkSession, path: str, source: str, streaming: b
     micro-batches when streaming.
     """
     if streaming:
-        reader = spark.readStream.format("binaryFile")
+        reader = spark.readStream.format("binaryFile").schema(FILE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:

@@ -9,6 +9,8 @@ from collections import Counter
 from contextlib import closing
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedkeeper.layout import CREW_LAYOUT as L
@@ -16,8 +18,10 @@ from feedkeeper.operators.atomic import ColumnLimit
 from feedkeeper.plans.load import load_batch
 from feedkeeper.sinks.database import database_upsert, table_ddl, upsert_statements
 from feedkeeper.sinks.store import SnapshotTable
-from feedkeeper.sources.messages import read_messages
-from feedkeeper.streaming.ingest import SinkSettings, ingest_stream, latest_roster
+from feedkeeper.sources.landed import landed_file_names, open_landed_files
+from feedkeeper.sources.messages import MESSAGE_SCHEMA, SchemaMismatch, read_messages
+from feedkeeper.streaming.ingest import SinkSettings, ingest_stream
+from feedkeeper.streaming.roster import fold_changes, latest_roster
 from tests.helpers import crew_xml, feed_df, message
 
 LIMITS = {"post": ColumnLimit(5, False)}
@@ -173,7 +177,7 @@ def test_database_sink_follows_the_settings(spark, scratch):
 
     def settings():
         connect = functools.partial(sqlite3.connect, current[0], timeout=60)
-        return SinkSettings(f"{scratch}/out", database=lambda tagged, now: database_upsert(
+        return SinkSettings(f"{scratch}/out", database=lambda tagged, now, batch_id: database_upsert(
             tagged, connect, upsert_statements("roster"), now.strftime("%Y-%m-%d %H:%M:%S"), (sqlite3.IntegrityError,)))
 
     for part in _land(spark, f"{scratch}/landed", _messages()):
@@ -187,3 +191,83 @@ def test_database_sink_follows_the_settings(spark, scratch):
             rows.append(sorted(conn.execute("SELECT id_no, post FROM roster").fetchall(), key=str))
     assert rows == [[("A", "p"), (None, "nokey")], [("A", "q"), ("B", "toolong"), (None, "nokey"), (None, "nokey")]]
     assert [r.reason for r in spark.read.parquet(f"{scratch}/out/dead_letters").collect()] == ["envelope"]
+
+
+def test_folded_changes_read_the_same_and_cost_no_more(spark, scratch):
+    checkpoint, before = f"{scratch}/checkpoint", _empty_roster(spark)
+    parts = _land(spark, f"{scratch}/landed", _messages())
+    settings, clock, seen = SinkSettings(f"{scratch}/out", f"{scratch}/roster"), _clock(), []
+
+    def rows():
+        return Counter(tuple(r) for r in latest_roster(spark, checkpoint, before).collect())
+
+    def fold_in_between(batch_id):
+        # This micro-batch isn't finished yet, so it isn't folded.
+        seen.append((batch_id, fold_changes(spark, checkpoint, before)))
+
+    for part in parts:
+        spark.read.parquet(part).write.mode("append").parquet(f"{scratch}/landing")
+        ingest_stream(spark, read_messages(spark, f"{scratch}/landing", streaming=True), lambda: settings, LIMITS,
+                      checkpoint, trigger={"availableNow": True}, clock=clock, after_batch=fold_in_between).awaitTermination()
+    assert seen == [(0, -1), (1, 0), (2, 1)]
+
+    want = rows()
+    broken = before.unionByName(before.sparkSession.range(1).select(
+        *[F.raise_error(F.lit("made-up failure")).cast(t).alias(c) for c, t in before.dtypes]))
+    os.rename(f"{scratch}/roster/base", f"{scratch}/roster/kept")
+    with pytest.raises(Exception, match="made-up failure"):
+        fold_changes(spark, checkpoint, broken)
+    # What a folding leaves that was killed midway: files, but no mark of completion.
+    before.write.parquet(f"{scratch}/roster/base/2-killed")
+    os.remove(f"{scratch}/roster/base/2-killed/_SUCCESS")
+    assert rows() == want
+    assert fold_changes(spark, checkpoint, before) == 2 and rows() == want
+    files = latest_roster(spark, checkpoint, before).inputFiles()
+    assert files and all("/base/2-" in f for f in files)
+    assert fold_changes(spark, checkpoint, before) == 2
+    assert latest_roster(spark, checkpoint, before).inputFiles() == files
+    assert _text(latest_roster(spark, checkpoint, before)) == _text(_one_batch_load(spark, scratch, _messages()))
+
+
+def test_stream_can_stop_at_a_malformed_message(spark, scratch):
+    feed_df(spark, _messages()[0]).coalesce(1).write.parquet(f"{scratch}/landing")
+    settings = SinkSettings(f"{scratch}/out", f"{scratch}/roster")
+
+    def run(on_error):
+        ingest_stream(spark, read_messages(spark, f"{scratch}/landing", streaming=True), lambda: settings, LIMITS,
+                      f"{scratch}/checkpoint", trigger={"availableNow": True}, on_error=on_error).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="message a2 is malformed: envelope"):
+        run("fail")
+    left = [file for _, _, files in os.walk(f"{scratch}/out") for file in files] + os.listdir(scratch)
+    assert not [file for file in left if file.endswith(".parquet")] and "roster" not in left
+    run("keep")
+    assert latest_roster(spark, f"{scratch}/checkpoint", _empty_roster(spark)).count() == 2
+
+
+def test_stream_leaves_out_landed_files_with_other_columns(spark, scratch):
+    """Each file is judged alone, in a stream as in a batch; a refused one doesn't stop the others."""
+    feeds = [feed_df(spark, batch) for batch in _messages()]
+    changed = [feeds[0], feeds[1].drop("value"), feeds[1].withColumn("note", F.lit("x")),
+               feeds[1].withColumn("received_at", F.col("received_at").cast("string")), feeds[2]]
+    reports = []
+
+    def accepted(files):
+        return open_landed_files(files, MESSAGE_SCHEMA, report=lambda checked: reports.extend(tuple(r)[1:] for r in checked.collect()))
+
+    settings = SinkSettings(f"{scratch}/out", f"{scratch}/roster")
+    for feed in changed:
+        feed.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        ingest_stream(spark, landed_file_names(spark, f"{scratch}/landing"), lambda: settings, LIMITS, f"{scratch}/checkpoint",
+                      trigger={"availableNow": True}, read_batch=accepted).awaitTermination()
+    expected = [(None, None), ("missing", "value"), ("extra", "note"), ("type", "received_at"), (None, None)]
+    assert reports == expected
+    final = _text(latest_roster(spark, f"{scratch}/checkpoint", _empty_roster(spark)))
+    assert final == _text(_one_batch_load(spark, scratch, [_messages()[0], _messages()[2]]))
+
+    reports.clear()
+    names = spark.read.format("binaryFile").load(f"{scratch}/landing").select("path")
+    assert Counter(accepted(names).collect()) == Counter(feeds[0].unionByName(feeds[2]).collect())
+    assert sorted(reports, key=str) == sorted(expected, key=str)
+    with pytest.raises(SchemaMismatch):
+        read_messages(spark, f"{scratch}/landing")
