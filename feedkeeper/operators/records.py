@@ -54,9 +54,13 @@ def _exact_names(payload: str, layout: FeedLayout) -> str:
 
     ``from_xml`` would otherwise read it as the declared element.
     """
-    names = "|".join(sorted({layout.header_block, layout.parent_block, layout.item_block, layout.item_element,
-                             *layout.header_fields, *layout.parent_fields, *layout.item_fields}))
-    other = rf"(</?)(?!(?:{names})[\s/>])((?i:{names})[\s/>])"
+    # By first letter, so that a tag is compared with few names.
+    rest: dict[str, list[str]] = {}
+    for name in sorted({layout.header_block, layout.parent_block, layout.item_block, layout.item_element,
+                        *layout.header_fields, *layout.parent_fields, *layout.item_fields}):
+        rest.setdefault(name[0], []).append(name[1:])
+    names = "|".join(f"{first}(?:{'|'.join(others)})" for first, others in rest.items())
+    other = rf"(</?+)(?!(?:{names})[\s/>])((?i:{names})[\s/>])"
     return f"regexp_replace({payload}, {sql.string(other)}, '$1_$2')"
 
 
@@ -68,20 +72,32 @@ def _marked_text(payload: str) -> str:
     """
     in_cdata = r"(<!\[CDATA\[|\G(?!^))((?:(?!\]\]>)[^<])*+)<"
     escaped = "&(?:lt|#0*60|#x0*3[cC]);"
-    return (f"regexp_replace(regexp_replace({payload}, {sql.string(in_cdata)}, '$1$2{_TEXT_LESS}'), "
-            f"{sql.string(escaped)}, '{_TEXT_LESS}')")
+    marked = (f"regexp_replace(regexp_replace({payload}, {sql.string(in_cdata)}, '$1$2{_TEXT_LESS}'), "
+              f"{sql.string(escaped)}, '{_TEXT_LESS}')")
+    return f"IF(contains({payload}, '&') OR contains({payload}, '<![CDATA['), {marked}, {payload})"
 
 
 def _ends_with_root(payload: str) -> str:
     """SQL: nothing but white space, comments and processing instructions follows the root element.
 
-    ``from_xml`` stops reading at the root's end. A root isn't expected to hold
-    an element of its own name.
+    ``from_xml`` stops reading at the root's end. Mostly that is the first end
+    tag with the root's name. Only if more than such things follow it, the
+    root's tags are counted, as it may hold elements of its own name.
     """
-    root = f"regexp_extract({payload}, '<([^\\\\s/>!?][^\\\\s/>]*)', 1)"
-    after = f"get(split({payload}, concat('</\\\\Q', {root}, '\\\\E\\\\s*>'), 2), 1)"
+    aside = r"(?:\s++|<!--.*?-->|<[?].*?[?]>)*"
+    root = f"regexp_extract({payload}, {sql.string(r'(?s)^\uFEFF?' + aside + r'(?:<!DOCTYPE[^>]*>)?' + aside + r'<([^\s/>!?]++)')}, 1)"
+    end = f"concat('</\\\\Q', {root}, '\\\\E\\\\s*>')"
+    after = f"get(split({payload}, {end}, 2), 1)"
     after_empty = f"regexp_extract({payload}, {sql.string(r'(?s)<[^!?/][^>]*/>(.*)')}, 1)"
-    return f"coalesce({after}, {after_empty}) RLIKE {sql.string(r'(?s)^(?:\s|<!--.*?-->|<[?].*?[?]>)*\z')}"
+    bare = f"regexp_replace({payload}, '(?s)<!--.*?-->', '')"
+    only_aside = sql.string(rf"(?s)^{aside}\z")
+    tags = f"""regexp_extract_all({bare}, concat('</?\\\\Q', {root}, '\\\\E(?=[\\\\s/>])(?:[^>"]|"[^"]*")*+>'), 0)"""
+    step = "CASE WHEN startswith(tag, '</') THEN -1 WHEN endswith(tag, '/>') THEN 0 ELSE 1 END"
+    one_root = (f"aggregate({tags}, named_struct('open', 0, 'ends', 0), (s, tag) -> named_struct('open', s.open + {step}, "
+                f"'ends', s.ends + IF(s.open + {step} = 0, 1, 0)), s -> s.open = 0 AND s.ends = 1)")
+    return (f"CASE WHEN coalesce({after}, {after_empty}) RLIKE {only_aside} THEN true "
+            f"WHEN {after} IS NULL THEN false "
+            f"ELSE {bare} RLIKE concat('(?s)', {end}, {sql.string(aside + chr(92) + 'z')}) AND {one_root} END")
 
 
 def parse_messages(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "payload") -> DataFrame:
@@ -103,7 +119,8 @@ def parse_messages(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "
 def _joined_text(elements: str) -> str:
     """SQL: concatenated text of an array of elements, that of their child elements included; '' when there is none."""
     tag = """<(?:[^>"]|"[^"]*")*+>"""
-    return (f"coalesce(translate(regexp_replace(array_join({elements}, ''), {sql.string(tag)}, ''), "
+    text = f"array_join({elements}, '')"
+    return (f"coalesce(replace(IF(contains({text}, '<'), regexp_replace({text}, {sql.string(tag)}, ''), {text}), "
             f"'{_TEXT_LESS}', '<'), '')")
 
 

@@ -132,3 +132,12 @@ def test_fields_with_child_elements_give_their_text(spark):
     assert all(r.xml_ok and r.messagesequenceid == r.text and r.id_no == [r.text] for r in got)
     cut = "<R><SysInfo><MessageSequenceID>a<b>c</MessageSequenceID></SysInfo></R>"
     assert not parse_messages(spark.createDataFrame([(cut,)], "payload string")).first().xml_ok
+
+
+def test_root_may_hold_its_own_name_and_follow_a_comment(spark):
+    whole = ["<!-- <old> --><R><SysInfo/>a</R>", "<R><R>a</R><SysInfo/></R>", "<R>a<!-- </R> --></R>", "<R><Rx>a</Rx></R>",
+             "<R><R>a</R></R> <!-- </R> -->\n<?p x?>", "<?xml version='1.0'?>\n<R a='1'><R/>a</R >  ", "\ufeff<R>a</R>"]
+    broken = ["<R>a</R><R>b</R>", "<R><R>a</R></R><R/>", "<R>a</R><X/></R>", "<R/>x", "<R><R>a</R>"]
+    rows = spark.createDataFrame([(p,) for p in whole + broken], "payload string")
+    got = {r.payload: r.xml_ok for r in parse_messages(rows).select("payload", "xml_ok").collect()}
+    assert got == dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
