@@ -29,3 +29,20 @@ def _decoder(charset: str):
 def decode_with_charset(value: Column, charset: str) -> Column:
     """Decode bytes in ``charset`` (any Python codec name), replacing bad bytes."""
     return _decoder(charset)(value)
+
+
+def decode_strictly(value: Column, charset: str) -> Column:
+    """Decode bytes in ``charset``; NULL where they aren't well-formed in it."""
+    name = codecs.lookup(charset).name
+
+    def text(b: bytes | None) -> str | None:
+        try:
+            return None if b is None else bytes(b).decode(name)
+        except UnicodeDecodeError:
+            return None
+
+    @F.pandas_udf("string")
+    def decode(values: pd.Series) -> pd.Series:
+        return values.map(text)
+
+    return decode(value)

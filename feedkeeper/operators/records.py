@@ -95,9 +95,8 @@ def _ends_with_root(payload: str) -> str:
     step = "CASE WHEN startswith(tag, '</') THEN -1 WHEN endswith(tag, '/>') THEN 0 ELSE 1 END"
     one_root = (f"aggregate({tags}, named_struct('open', 0, 'ends', 0), (s, tag) -> named_struct('open', s.open + {step}, "
                 f"'ends', s.ends + IF(s.open + {step} = 0, 1, 0)), s -> s.open = 0 AND s.ends = 1)")
-    return (f"CASE WHEN coalesce({after}, {after_empty}) RLIKE {only_aside} THEN true "
-            f"WHEN {after} IS NULL THEN false "
-            f"ELSE {bare} RLIKE concat('(?s)', {end}, {sql.string(aside + chr(92) + 'z')}) AND {one_root} END")
+    ends_with_tag = f"{bare} RLIKE concat('(?s)', {end}, {sql.string(aside + chr(92) + 'z')})"
+    return f"coalesce({after}, {after_empty}) RLIKE {only_aside} OR ({ends_with_tag} AND {one_root})"
 
 
 def parse_messages(df: DataFrame, layout: FeedLayout = CREW_LAYOUT, col: str = "payload") -> DataFrame:

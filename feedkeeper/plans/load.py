@@ -38,9 +38,13 @@ def tag_messages(feed: DataFrame, limits: dict[str, ColumnLimit], layout: FeedLa
     Failed deliveries keep their payload (or, without one, their text) for the
     dead-letter table; accepted ones keep header, flight and kept entries.
     """
-    st = stage_deliveries(feed, limits, layout, charset)
+    return tagged_columns(stage_deliveries(feed, limits, layout, charset), layout)
+
+
+def tagged_columns(staged: DataFrame, layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
+    """The columns of staged deliveries that loads write and read again."""
     keep = ["source", "message_id", "received_at", "status", "reason", "envelope_ok", "xml_ok"]
-    return st.selectExpr(
+    return staged.selectExpr(
         *[sql.ident(c) for c in keep],
         "CASE WHEN status = -1 THEN payload END AS payload",
         "CASE WHEN status = -1 AND payload IS NULL THEN text END AS text",

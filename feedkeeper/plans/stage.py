@@ -42,13 +42,7 @@ def stage_deliveries(feed: DataFrame, limits: dict[str, ColumnLimit] | None = No
     else:
         df = drop_empty_messages(feed)
     df = decode_messages(df, charset=charset)
-    df = check_envelope(df, layout)
-    df = parse_messages(df, layout)
-    df = extract_header(df, layout)
-    df = extract_flight(df, layout)
-    df = extract_crew(df, layout)
-    df = filter_crew(df, layout)
-    df = atomic_messages(df, limits or {}, layout)
+    df = stage_payloads(check_envelope(df, layout), limits, layout)
     if keep_empty:
         df = df.withColumn("reason", F.when(~F.col("empty"), F.col("reason"))).withColumn(
             "status", F.when(~F.col("empty"), F.col("status"))
@@ -56,6 +50,17 @@ def stage_deliveries(feed: DataFrame, limits: dict[str, ColumnLimit] | None = No
     return df
 
 
+def stage_payloads(df: DataFrame, limits: dict[str, ColumnLimit] | None = None,
+                   layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
+    """The steps from ``payload`` on: parse, extract, filter and accept or reject."""
+    df = parse_messages(df, layout)
+    df = extract_header(df, layout)
+    df = extract_flight(df, layout)
+    df = extract_crew(df, layout)
+    df = filter_crew(df, layout)
+    return atomic_messages(df, limits or {}, layout)
+
+
 def crew_rows(staged: DataFrame, layout: FeedLayout = CREW_LAYOUT,
               carry: tuple[str, ...] = ("message_id",)) -> DataFrame:
     """Stored rows of every parsed message: kept entries flattened, '' as NULL."""
