@@ -8,7 +8,6 @@ their spelling, are thus only separated by what tells them apart.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -33,10 +32,14 @@ _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.
 _BITS = 13
 #: Letters lower-cased, other ASCII characters as blanks.
 _LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 _PART = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; raised, circled and Roman numerals aren't."""
+    return any(map(str.isalpha, text))
+
+
 def features(text: str) -> np.ndarray:
     """The relative frequencies of a text's letter sequences, damped by a root, as a unit vector."""
     data, counts = text.encode("utf-8", "replace").translate(_LETTERS), np.zeros(1 << _BITS)
@@ -59,7 +62,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and a confidence from 0 to 1; ``und`` and 0 for a text without a letter."""
-        if text is None or not _LETTER.search(text) or not self.families:
+        if text is None or not has_letter(text) or not self.families:
             return UNDETERMINED, 0.0
         x = np.r_[features(text), 1.0]
         margins = {f: float(w @ x) for f, w in self.family_weights.items()}
@@ -101,7 +104,7 @@ def train(labelled: DataFrame, per_language: int = 1000, id_col: str = "doc_id",
         for batch in batches:
             pairs = [(lang, _packed(features(text)))
                      for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                     if _LETTER.search(text)]
+                     if has_letter(text)]
             langs, data = zip(*pairs) if pairs else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(data, pa.binary())], ["lang", "x"])
 

@@ -308,3 +308,11 @@ def test_url_rules(spark):
     verdicts = {r.url: r.verdict for r in url_rules.filter_urls(more, rules).collect()}
     assert verdicts["http://s.org/es/77"] == "block" and verdicts["http://t.org/"] == "allow"
     assert url_rules.filter_urls(more.limit(0), rules).count() == 0
+
+
+def test_texts_of_numerals_have_no_language(spark):
+    rows = [(i, "the river and the stone" if i % 2 else "der Fluss und der Stein", "en" if i % 2 else "de") for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([(1, "½ 12"), (2, "² Ⅷ ③ _"), (3, ""), (4, None), (5, "½ der")], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(odd, language.train(documents)).collect()}
+    assert got == {1: "und", 2: "und", 3: "und", 4: "und", 5: "de"}
