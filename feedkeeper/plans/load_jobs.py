@@ -158,8 +158,8 @@ def _numbered(roster: DataFrame) -> DataFrame:
     return r.withColumn("_nd", num["digits"]).withColumn("_nv", num["value"])
 
 
-def latest_roster(roster: DataFrame) -> DataFrame:
-    """Per flight leg, the members stored from its highest-numbered message.
+def current_crew(roster: DataFrame) -> DataFrame:
+    """Per flight leg, the rows with a member that its highest-numbered message stored.
 
     The per-leg maximum is a map-side-combined aggregate; rows are then joined
     to it on (leg, number), so a leg with many messages spreads over the join.
@@ -169,11 +169,16 @@ def latest_roster(roster: DataFrame) -> DataFrame:
     top = r.groupBy(*leg).agg(F.max(F.struct("_nd", "_nv")).alias("_m")).select(
         *leg, F.col("_m._nd").alias("_nd"), F.col("_m._nv").alias("_nv")
     )
-    member = [*leg, "id_no"]
+    return r.join(top, [*leg, "_nd", "_nv"]).select(*roster.columns)
+
+
+def latest_roster(roster: DataFrame) -> DataFrame:
+    """Per flight leg, the members stored from its highest-numbered message, one row each."""
+    member = ["flight_id", "mm_leg_id", "id_no"]
     shown = ["messagesequenceid", "staff_name", "post", "rank_no", "flight_date"]
     # A roster can repeat a member of a message; the row updated last stands for it.
     last = F.max_by(F.struct(*shown), F.struct("update_time", "create_time", *shown)).alias("_last")
-    return r.join(top, [*leg, "_nd", "_nv"]).groupBy(*member).agg(last).select(*member, "_last.*")
+    return current_crew(roster).groupBy(*member).agg(last).select(*member, "_last.*")
 
 
 def latest_roster_per_leg(spark: SparkSession, tables_dir: str) -> DataFrame:

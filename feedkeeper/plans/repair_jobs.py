@@ -1,4 +1,8 @@
-"""Jobs that mend a loaded roster: replay dead letters, correct messages that were read in the wrong character set."""
+"""Jobs that mend a loaded roster.
+
+They replay dead letters, correct messages that were read in the wrong
+character set, and fill in missing ID numbers.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from feedkeeper.functions import text as tx
 from feedkeeper.functions.charsets import decode_strictly
 from feedkeeper.layout import CREW_LAYOUT, FeedLayout
 from feedkeeper.operators.atomic import ColumnLimit
-from feedkeeper.operators.merge import last_write_wins, merge_upsert
+from feedkeeper.operators.merge import full_key, last_write_wins, merge_upsert
 from feedkeeper.plans.load import merge_tagged, tag_messages, tagged_columns
 from feedkeeper.plans.load_jobs import LOAD_TIME, load_feed
 from feedkeeper.plans.stage import accepted_rows, stage_payloads
@@ -89,3 +93,32 @@ def garbled_message_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "corrected_messages")
     return written(corrected_roster(read_roster(spark, tables_dir), spark.read.parquet(load.roster_path),
                                     spark.read.parquet(load.tagged_path), corrected, LOAD_TIME), "repaired_roster")
+
+
+def with_missing_ids(roster: DataFrame, layout: FeedLayout = CREW_LAYOUT, person: str = "staff_code", id_col: str = "id_no") -> DataFrame:
+    """Fill a NULL ``id_col`` from other rows of the same ``person``, if these hold exactly one; ``filled`` tells where.
+
+    Rows that share a full key with a filled row become one with it: the texts
+    of the row updated last, the earliest creation and the latest update. All
+    other rows stay, repeated ones included.
+    """
+    known = roster.where(f"{person} IS NOT NULL AND {id_col} IS NOT NULL").groupBy(person).agg(
+        F.min(id_col).alias("_id"), F.max(id_col).alias("_other")).where("_id = _other").select(person, "_id")
+    without = roster.where(f"{id_col} IS NULL").join(known, person, "left")
+    filled = written(without.withColumn(id_col, F.col("_id")).select(*layout.table_columns, F.expr("_id IS NOT NULL").alias("filled")),
+                     "rows_without_id")
+    others = roster.where(f"{id_col} IS NOT NULL").select(*layout.table_columns, F.lit(False).alias("filled"))
+    keys = list(layout.key)
+    joining = filled.where("filled").where(full_key(layout))
+    touched = joining.select(*keys).distinct()
+    text = layout.text_columns
+    merged = joining.unionByName(others.join(touched, keys, "left_semi")).groupBy(*keys).agg(
+        F.max(F.struct("update_time", *text)).alias("_last"), F.min("create_time").alias("create_time"), F.max("filled").alias("filled"))
+    return merged.select(*[f"_last.{c}" for c in text], "create_time", "_last.update_time", "filled").unionByName(
+        others.join(touched, keys, "left_anti").select(*layout.table_columns, "filled")).unionByName(
+        filled.where(~F.col("filled") | ~full_key(layout)))
+
+
+def roster_missing_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roster with missing ID numbers filled in, so that later deliveries update those rows."""
+    return written(with_missing_ids(read_roster(spark, tables_dir)), "repaired_roster")

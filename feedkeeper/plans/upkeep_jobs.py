@@ -1,4 +1,4 @@
-"""Jobs that keep the roster and the feed in order: gaps, leftovers, superseded messages."""
+"""Jobs that keep the roster and the feed in order: gaps, leftovers, superseded messages, masked copies."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.functions import text as tx
 from feedkeeper.layout import CREW_LAYOUT
+from feedkeeper.operators.masking import mask_columns
 from feedkeeper.operators.merge import full_key
 from feedkeeper.plans.feed_jobs import extract_header_job
 from feedkeeper.plans.load_jobs import load_feed
@@ -16,6 +17,9 @@ from feedkeeper.sinks.store import new_run_dir, written
 
 LAYOUT = CREW_LAYOUT
 LEG = ["flight_id", "mm_leg_id"]
+#: The roster's columns that tell who someone is.
+PERSONAL = ["staff_code", "staff_name", "eng_surname", "eng_name", "license_no", "board_card_no", "passport_code", "visa_code",
+            "birthday", "mobile_tel", "p_code", "id_no"]
 
 
 def missing_ranges(numbers: DataFrame) -> DataFrame:
@@ -87,3 +91,11 @@ def resent_message_leftovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = accepted_rows(accepted, LAYOUT).select(*keys, "message_id")
     return held.join(last, "messagesequenceid").join(listed, [*keys, "message_id"], "left_anti").select(
         *keys, "message_id", "received_at")
+
+
+def roster_masked_copy(spark: SparkSession, tables_dir: str, secret: str | bytes | None = None) -> DataFrame:
+    """A copy of the roster for analysts, with stand-ins for all personal values.
+
+    Copies made with the same ``secret`` can be joined; keep it to yourself.
+    """
+    return written(mask_columns(read_roster(spark, tables_dir), PERSONAL, secret), "masked_roster")
