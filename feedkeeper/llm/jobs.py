@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,5 +124,5 @@ def replace_document_entities(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def surrogate_key() -> str:
-    """The secret that surrogates depend on; name a key of your own in SURROGATE_KEY."""
-    return os.environ.get("SURROGATE_KEY", "no secret")
+    """The secret that surrogates depend on: SURROGATE_KEY, or a random one for this run if that isn't set."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)

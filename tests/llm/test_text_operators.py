@@ -17,6 +17,7 @@ import corpus_pipeline
 from feedkeeper.llm import archive, decontaminate, language, mixing, repeats, simhash, spot_signatures, surrogates
 from feedkeeper.llm import token_counts, url_rules
 from feedkeeper.llm.components import connected_components
+from feedkeeper.sinks.store import written
 
 WORDS = "the of and river stone cloud amber field night paper glass morning harbour copper valley".split()
 
@@ -295,6 +296,39 @@ def test_secrets_in_settings_and_json(spark):
         assert re.fullmatch(re.escape(texts[i]).replace("hunter2222", r"[a-z]{6}\d{4}"), text) and text != texts[i]
 
 
+def test_secrets_behind_long_keys(spark):
+    # Made-up secrets; the chain of keywords has no sign after it.
+    texts = ["db_password_" + "of_the_old_system_" * 9 + "=hunter2222", "token-" * 100_000 + " end, token=hunter2222"]
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(_table(spark, list(enumerate(texts))), "key").collect()}
+    for i, text in enumerate(texts):
+        assert "hunter2222" not in got[i] and got[i][:-10] == text[:-10]
+
+
+def test_short_addresses_are_told_apart_within_ten_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(surrogates, "written", lambda df, name: (rounds.append(name), written(df, name))[1])
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    every = [(f"{a}{b}@made-up.example",) for a in letters for b in letters]
+    got = surrogates.surrogates(spark.createDataFrame(every, "entity string"), "key").collect()
+    assert len({r.surrogate for r in got}) == len(every) and len(rounds) <= 10
+
+
+def test_one_entity_in_several_forms_has_one_surrogate(spark, monkeypatch):
+    # Made-up personal data.
+    tables = []
+    monkeypatch.setattr(surrogates, "written", lambda df, name: (tables.append(written(df, name)), tables[-1])[1])
+    text = ("Mr. John Smith|Mr Smith's|Mrs. Smith|+1 (319) 555-5132|319.555.5132|4425414259157784|4425 4142 5915 7784|Ann@Made.example|ann@made.example")
+    out = surrogates.replace_personal_data(_table(spark, [(1, text)]), "key").collect()[0].text
+    john, his, hers, phone, same_phone, card, same_card, mail, same_mail = out.split("|")
+    surname = john.split()[2]
+    assert his == f"Mr {surname}'s" and hers == f"Mrs. {surname[:-1]}a" and surname != john.split()[1]
+    digits = [re.sub(r"\D", "", x) for x in (phone, same_phone, card, same_card)]
+    assert digits[0] == "1" + digits[1] and digits[2] == digits[3] and mail == same_mail
+    assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", phone) and re.fullmatch(r"4\d{3}( \d{4}){3}", same_card)
+    stored = str([t.collect() for t in tables])
+    assert not any(x in stored for x in ("Smith", "John", "5132", "7784", "ann@", "made.example"))
+
+
 def test_url_rules(spark):
     urls = {"http://a.example.com/en/1": ("example.com/en/", "block"), "http://WWW.example.com/en/1?x": ("www.example.com/en/", "allow"),
             "http://x.net/es/1#y": ("net/es/", "block"), "http://other.com": (None, None), "http://other.com/": ("com/", "allow"),
