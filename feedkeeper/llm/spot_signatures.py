@@ -3,6 +3,8 @@
 A spot is a place where content follows a very common word. Its signature is
 that common word with the next content words. Navigation, captions and markup
 hold few common words, so the signatures describe the prose of a document.
+For languages whose common words aren't listed, one word in eight, chosen by its
+hash, is treated like a common word that is also content.
 Sets are compared by their Jaccard likeness. Documents are partitioned by the
 number of their signatures: sets whose sizes differ too much can't be alike.
 """
@@ -25,6 +27,9 @@ COMMON_WORDS = (
     "il di che e o os uma do da não het een van dat"
 ).split()
 
+#: One in this many words is an anchor in any language.
+ANCHOR_SHARE = 8
+
 
 def with_signatures(documents: DataFrame, text_col: str = "text", name: str = "signatures") -> DataFrame:
     """Add the sorted set of the text's spot signatures, as 32-bit hashes.
@@ -41,7 +46,7 @@ def with_signatures(documents: DataFrame, text_col: str = "text", name: str = "s
         f"x -> x.word IS NOT NULL AND x.word NOT IN {common})"))
     chains = (
         "zip_with(_content, slice(_content, 2, greatest(size(_content) - 1, 0)), (x, next) -> "
-        f"IF(x.before = '' OR x.before IN {common}, "
+        f"IF(x.before = '' OR x.before IN {common} OR xxhash64(x.before) % {ANCHOR_SHARE} = 0, "
         "cast(shiftright(xxhash64(x.before, x.word, next.word), 32) AS int), NULL))")
     return content.withColumn(name, F.expr(f"array_sort(array_distinct(filter({chains}, h -> h IS NOT NULL)))")).drop(
         "_words", "_content")

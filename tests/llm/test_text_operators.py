@@ -252,6 +252,16 @@ def test_signatures(spark):
     assert spot_signatures.near_pairs(_empty(spark))[1].count() == 0
 
 
+def test_signatures_in_languages_without_listed_words(spark):
+    rnd = random.Random(3)
+    words = ["".join(rnd.choices("абвгдежзиклмнопрст", k=rnd.randint(2, 8))) for _ in range(300)]
+    text = " ".join(words)
+    rows = [(1, text), (2, "другое " + text), (3, " ".join(words[:2] + words[:1:-1]))]
+    sets = {r.doc_id: set(r.signatures) for r in spot_signatures.with_signatures(_table(spark, rows)).collect()}
+    assert len(sets[1]) > 20
+    assert len(sets[1] & sets[2]) / len(sets[1] | sets[2]) > 0.9 and len(sets[1] & sets[3]) / len(sets[1] | sets[3]) < 0.1
+
+
 def test_surrogates_keep_kind_identity_and_clean_texts(spark):
     # Made-up personal data.
     rows = [(1, "Mail ann.lee12@mail.example.com, +1 (319) 555-5132 4425414259157784."), (2, "ann.lee12@mail.example.com 55.63.178.142"),
