@@ -113,11 +113,12 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     A link can appear more than once. No fingerprint has more than 43,744
     others within 3 bits, so the links grow with the fingerprints, however
-    many documents a group of copies has.
+    many documents a group of copies has. The join is never a broadcast: Spark
+    would judge the keys by the size of the fingerprints, which have up to 48 each.
     """
     filed = prints.mapInArrow(_keys(1), "key long, bits long")
     sought = prints.mapInArrow(_keys(6), "key long, bits long").withColumnRenamed("bits", "other")
-    return filed.join(sought, "key").where(
+    return filed.join(sought.hint("merge"), "key").where(
         (F.col("bits") < F.col("other")) & (_distance("bits", "other") <= max_bits)
     ).select(F.col("bits").alias("a"), F.col("other").alias("b"))
 

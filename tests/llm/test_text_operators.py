@@ -107,6 +107,12 @@ def test_golay_keys_meet_for_all_near_fingerprints(spark):
     assert got == {frozenset((a, b)) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3}
 
 
+def test_links_are_never_broadcast(spark):
+    prints = written(spark.range(100).withColumnRenamed("id", "bits"), "bits")
+    plan = simhash.near_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates(spark):
     rows = _texts(5)
     got = simhash.near_duplicates(_table(spark, [*rows, (None, "alone here"), (None, None)])).collect()
