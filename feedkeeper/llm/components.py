@@ -19,6 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round first ties each node's larger neighbours, then its smaller
     ones, to the smallest node known near it. Nodes with very many links only
     contribute an aggregated minimum and split joins, never a collected list.
+    Links compress so well in files that Spark would broadcast more of them than
+    its driver can hold, so joins are asked to shuffle.
     """
     links = written(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -36,12 +38,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _tie_larger(links: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest of the node and its neighbours."""
     nearest = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
-    return links.join(nearest, "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
+    return links.join(nearest.hint("merge"), "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
 
 
 def _tie_smaller(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     nearest = links.groupBy("a").agg(F.min("b").alias("least"))
-    ties = links.join(nearest, "a")
+    ties = links.join(nearest.hint("merge"), "a")
     return ties.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
         nearest.select("a", F.col("least").alias("b"))).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from feedkeeper.llm import archive, decontaminate, language, mixing, repeats, simhash, spot_signatures, surrogates
+from feedkeeper.llm import archive, components, decontaminate, language, mixing, repeats, simhash, spot_signatures, surrogates
 from feedkeeper.llm import token_counts, url_rules
 from feedkeeper.llm.components import connected_components
 from feedkeeper.sinks.store import written
@@ -109,8 +109,10 @@ def test_golay_keys_meet_for_all_near_fingerprints(spark):
 
 def test_links_are_never_broadcast(spark):
     prints = written(spark.range(100).withColumnRenamed("id", "bits"), "bits")
-    plan = simhash.near_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    links = written(simhash.near_fingerprints(prints), "links")
+    for found in (simhash.near_fingerprints(prints), components._tie_larger(links), components._tie_smaller(links)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
 def test_near_duplicates(spark):
