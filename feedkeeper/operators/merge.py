@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import sql
@@ -111,3 +111,19 @@ def merge_action_counts(target: DataFrame, rows: DataFrame,
     return per_row.groupBy("action").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("_n").cast("long").alias("target_rows")
     )
+
+
+def merge_actions_by_batch(target: DataFrame, changes: DataFrame, layout: FeedLayout = CREW_LAYOUT) -> DataFrame:
+    """What merging batch after batch into ``target`` does: ``(batch_id, inserted, updated)``.
+
+    ``changes`` holds the rows of all batches, with unique full keys in each.
+    A row updates the target's rows with its key, or else the one that an earlier
+    batch inserted. That depends on the keys alone, so only these are moved.
+    """
+    keys = list(layout.key)
+    stored = target.where(full_key(layout)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_stored"))
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("batch_id"))
+    full = changes.where(full_key(layout)).select(*keys, "batch_id").withColumn("_nth", nth).join(stored, keys, "left").select(
+        "batch_id", F.coalesce("_stored", F.when(F.col("_nth") > 1, 1), F.lit(0)).alias("_updated"))
+    rows = full.unionByName(changes.where(~full_key(layout)).select("batch_id", F.lit(0).cast("long").alias("_updated")))
+    return rows.groupBy("batch_id").agg(F.count_if(F.col("_updated") == 0).alias("inserted"), F.sum("_updated").alias("updated"))

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from feedkeeper.functions import text as tx
 from feedkeeper.layout import CREW_LAYOUT
-from feedkeeper.operators.merge import full_key, merge_action_counts, merge_upsert
-from feedkeeper.plans.load import latest_writes, load_batch, merge_tagged, tag_messages
+from feedkeeper.operators.merge import full_key, last_write_wins, merge_action_counts, merge_actions_by_batch, merge_upsert
+from feedkeeper.plans.load import latest_writes, load_batch, tag_messages
+from feedkeeper.plans.stage import accepted_rows
 from feedkeeper.plans.tables import read_feed, read_limits, read_roster
 from feedkeeper.sinks.outcomes import dead_letters
 from feedkeeper.sinks.store import SnapshotTable, new_run_dir, write_batch_output
+from feedkeeper.streaming.roster import with_changes
 
 LAYOUT = CREW_LAYOUT
 LOAD_TIME = datetime(2026, 3, 30, 0, 0, 0, tzinfo=timezone.utc)
@@ -62,14 +64,17 @@ def daily_load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Snapsho
 
     The whole feed is tagged once (parse and acceptance do not depend on the
     roster) into a table partitioned by received date. Each day is then a batch
-    merged onto the roster the previous day left, and the roster is written
-    after every day. The day list is the distinct received dates, one row per
-    calendar day, read to the driver to order the batches.
+    whose last writes are added to the roster table as that day's changes, so a
+    day costs what its messages cost, however large the roster is. After the last
+    day the changes are merged into one new roster. The day list is the distinct
+    received dates, one row per calendar day, read to the driver to order the
+    batches.
     """
     feed = read_feed(spark, tables_dir, spread=True)
     limits = read_limits(spark, tables_dir)
     out_root = new_run_dir(spark, "daily_load")
-    roster = SnapshotTable(spark, f"{out_root}/roster", read_roster(spark, tables_dir))
+    before = read_roster(spark, tables_dir)
+    roster = SnapshotTable(spark, f"{out_root}/roster", before)
     tagged_path = f"{out_root}/tagged"
     (tag_messages(feed, limits, LAYOUT).withColumn("load_date", tx.utc_date("received_at"))
      .write.mode("overwrite").partitionBy("load_date").parquet(tagged_path))
@@ -79,13 +84,18 @@ def daily_load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Snapsho
         F.sum((F.col("status") == 1).cast("long")).alias("accepted"),
         F.sum((F.col("status") == -1).cast("long")).alias("rejected"),
     )
-    per_day = outcomes.collect()
-    stats = []
-    for i, row in enumerate(sorted(per_day, key=lambda r: r["load_date"])):
+    days = sorted(outcomes.collect(), key=lambda r: r["load_date"])
+    for i, row in enumerate(days):
         day = tagged.where(F.col("load_date") == F.lit(row["load_date"]))
-        _, inserted, updated = merge_tagged(spark, day, roster, LOAD_TIME, i, out_root, LAYOUT, with_stats=True)
-        roster.prune(2)
-        stats.append((row["load_date"], row["accepted"], row["rejected"], inserted, updated))
+        rows = last_write_wins(accepted_rows(day, LAYOUT), LAYOUT).withColumn("written_at", F.lit(LOAD_TIME).cast("timestamp"))
+        write_batch_output(rows, roster.path, "changes", i)
+    actions = {}
+    if days:
+        changes = spark.read.parquet(f"{roster.path}/changes")
+        actions = {r["batch_id"]: r for r in merge_actions_by_batch(before, changes, LAYOUT).collect()}
+        roster.write(len(days) - 1, with_changes(spark, {0: {"roster_path": roster.path}}, before, -1, len(days) - 1, LAYOUT))
+    stats = [(row["load_date"], row["accepted"], row["rejected"],
+              *((actions[i]["inserted"], actions[i]["updated"]) if i in actions else (0, 0))) for i, row in enumerate(days)]
     report = spark.createDataFrame(
         stats, "load_date date, accepted bigint, rejected bigint, inserted bigint, updated bigint"
     )

@@ -39,7 +39,7 @@ def latest_roster(spark: SparkSession, checkpoint: str, initial: DataFrame,
     """
     folders = recorded_folders(spark, checkpoint)
     merged, base = _base(spark, folders, initial, layout)
-    return _with_changes(spark, folders, base, merged, _last_batch(spark, checkpoint, "offsets"), layout)
+    return with_changes(spark, folders, base, merged, _last_batch(spark, checkpoint, "offsets"), layout)
 
 
 def fold_changes(spark: SparkSession, checkpoint: str, initial: DataFrame, layout: FeedLayout = CREW_LAYOUT) -> int:
@@ -57,7 +57,7 @@ def fold_changes(spark: SparkSession, checkpoint: str, initial: DataFrame, layou
     held = [f["roster_path"] for first, f in sorted(folders.items()) if first <= last and f["roster_path"]]
     if last <= merged or not held:
         return merged
-    _with_changes(spark, folders, base, merged, last, layout).write.parquet(f"{held[-1]}/base/{last}-{uuid.uuid4().hex}")
+    with_changes(spark, folders, base, merged, last, layout).write.parquet(f"{held[-1]}/base/{last}-{uuid.uuid4().hex}")
     return last
 
 
@@ -76,7 +76,7 @@ def _base(spark: SparkSession, folders: dict[int, dict], initial: DataFrame, lay
     return -1, initial.select(*layout.table_columns)
 
 
-def _with_changes(spark: SparkSession, folders: dict[int, dict], roster: DataFrame, after: int, last: int,
+def with_changes(spark: SparkSession, folders: dict[int, dict], roster: DataFrame, after: int, last: int,
                   layout: FeedLayout) -> DataFrame:
     """``roster`` with the changes of the micro-batches from ``after + 1`` to ``last``, read by their names alone."""
     paths: dict[str, list[str]] = {}
