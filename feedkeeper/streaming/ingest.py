@@ -33,6 +33,7 @@ from feedkeeper.plans.load import tag_messages
 from feedkeeper.plans.stage import accepted_rows
 from feedkeeper.sinks.outcomes import dead_letters, outcome_counts
 from feedkeeper.sinks.store import list_children, read_text, write_batch_output, write_text
+from feedkeeper.sources.messages import spread_messages
 from feedkeeper.streaming.roster import recorded_folders
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -109,6 +110,8 @@ def ingest_stream(spark: SparkSession, messages: DataFrame, settings: Callable[[
         raise ValueError("on_error must be 'keep' or 'fail'")
 
     def tag(found: DataFrame) -> DataFrame:
+        # A landed file can hold many messages, which one task would parse alone.
+        found = spread_messages(found, spark.sparkContext.defaultParallelism)
         rows = tag_messages(found, limits, layout, charset)
         return stop_at_malformed(rows) if on_error == "fail" else rows
 

@@ -271,3 +271,13 @@ def test_stream_leaves_out_landed_files_with_other_columns(spark, scratch):
     assert sorted(reports, key=str) == sorted(expected, key=str)
     with pytest.raises(SchemaMismatch):
         read_messages(spark, f"{scratch}/landing")
+
+
+def test_messages_of_one_landed_file_are_parsed_by_several_tasks(spark, scratch):
+    feed_df(spark, [(f"m{i}", message(seq=str(i), crew=[crew_xml(Id_No="A")]), i) for i in range(60)]).coalesce(1).write.parquet(
+        f"{scratch}/landing")
+    ingest_stream(spark, read_messages(spark, f"{scratch}/landing", streaming=True), lambda: SinkSettings(f"{scratch}/out"), {},
+                  f"{scratch}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    tagged = spark.read.parquet(f"{scratch}/out/tagged")
+    assert tagged.count() == 60
+    assert tagged.select(F.input_file_name()).distinct().count() > 1
