@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import text as tx
+from feedkeeper.functions.charsets import AT_ONCE, decode_in_pieces
 from feedkeeper.layout import CREW_LAYOUT as L
 from feedkeeper.operators.envelope import open_envelopes
 from tests import model
@@ -92,6 +94,16 @@ def test_decode_gb18030(spark):
     assert df.select(tx.decode_text(F.col("v"), "GB18030")).first()[0] == raw.decode("gb18030", "replace")
 
 
+def test_decoding_holds_few_texts_at_once(spark):
+    values = [None if i % 7 == 0 else f"机长 {i}".encode("gb18030") for i in range(3 * AT_ONCE + 5)]
+    want = [v and v.decode("gb18030") for v in values]
+    pieces = list(decode_in_pieces(lambda b: b.decode("gb18030"))(iter([pa.array(values, pa.binary())])))
+    assert max(map(len, pieces)) == AT_ONCE
+    assert [text for piece in pieces for text in piece.to_pylist()] == want
+    df = spark.createDataFrame([(i, v and bytearray(v)) for i, v in enumerate(values)], "i int, v binary").coalesce(1)
+    assert [r[0] for r in df.select(tx.decode_text(F.col("v"), "GB18030"), "i").orderBy("i").collect()] == want
+
+
 def test_blank_to_null(spark):
     df = spark.createDataFrame([("",), (" ",), ("a",), (None,), (B,)], "s string")
     once = df.select(tx.blank_to_null(F.col("s")).alias("s"))
