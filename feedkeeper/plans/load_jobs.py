@@ -70,7 +70,8 @@ def daily_load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Snapsho
     received dates, one row per calendar day, read to the driver to order the
     batches.
     """
-    feed = read_feed(spark, tables_dir, spread=True)
+    # Spark chooses the number of parts here, as each of them writes a file for every day.
+    feed = read_feed(spark, tables_dir).repartition("message_id")
     limits = read_limits(spark, tables_dir)
     out_root = new_run_dir(spark, "daily_load")
     before = read_roster(spark, tables_dir)

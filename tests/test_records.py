@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from feedkeeper.layout import CREW_LAYOUT as L
 from feedkeeper.operators.records import extract_crew, extract_header, parse_messages
 from feedkeeper.plans.stage import crew_rows, stage_deliveries
+from feedkeeper.sources.messages import spread_messages
 from tests.helpers import crew_xml, feed_df, message
 
 RIDE = {"Rank_No": "S004", "Rank_Name": "航班任务搭机", "Fjs_Order": "0"}
@@ -141,3 +142,10 @@ def test_root_may_hold_its_own_name_and_follow_a_comment(spark):
     rows = spark.createDataFrame([(p,) for p in whole + broken], "payload string")
     got = {r.payload: r.xml_ok for r in parse_messages(rows).select("payload", "xml_ok").collect()}
     assert got == dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
+
+
+def test_messages_are_dealt_into_several_parts_for_each_core(spark):
+    messages = [(f"m{i}", message(seq=str(i)), i) for i in range(1000)]
+    sizes = spread_messages(feed_df(spark, messages)).rdd.glom().map(len).collect()
+    assert len(sizes) >= 4 * spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 1000 and max(sizes) < 100
